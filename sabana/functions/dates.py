@@ -62,7 +62,7 @@ def parse_date(c: Column, formats: Sequence[str]) -> Column:
     parsed = []
     for fmt in formats:
         pattern = "^" + fmt.replace("yyyy", r"\d{4}").replace("MM", r"\d{1,2}").replace("dd", r"\d{1,2}") + "$"
-        parsed.append(F.when(t.rlike(pattern), F.try_to_date(t, F.lit(fmt))))
+        parsed.append(F.when(t.rlike(pattern), F.try_to_date(t, fmt)))
     return F.coalesce(*parsed)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
@@ -94,10 +94,20 @@ def enrich(
     return joined.drop(*[f"__k{i}" for i in range(len(rk))])
 
 
-def keep_first(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order_by`` (which must be a total order)."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+def keep_first(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest by ``order_by`` (ascending, nulls first).
+
+    Written as an aggregate (``min_by`` over a struct of the row) rather than
+    a window, so rows are combined map-side and a key holding a large share
+    of the rows never has to be sorted in one task.  Rows tied on
+    ``order_by`` must be interchangeable.
+    """
+    k = _cols(keys)
+    rest = [c for c in df.columns if c not in k]
+    best = df.groupBy(*k).agg(
+        F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_by])).alias("__row")
+    )
+    return best.select(*k, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def duplicate_members(df: DataFrame, keys: str | Sequence[str], count_name: str = "copies") -> DataFrame:

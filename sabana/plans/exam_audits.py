@@ -144,3 +144,12 @@ def fill_unknown_nominals(typed: DataFrame, unknown: str = "DESCONOCIDO") -> Dat
     row = typed.agg(*aggs)
     items = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__f").alias("filled"), F.col(f"{c}__d").alias("distinct_after")) for c in NOMINAL_FILL]
     return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB dialect): null count and percentage of every raw column.
+EXAM_NULL_PROFILE_SQL = """
+SELECT "column", COUNT(*) FILTER (WHERE value IS NULL) AS nulls,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE value IS NULL) / COUNT(*), 4) AS percent
+FROM exam_results UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))
+GROUP BY "column"
+"""

@@ -33,10 +33,14 @@ def _fold_table(keep_enye: bool) -> tuple[str, str]:
 
 
 def strip_accents(c: Column, keep_enye: bool = False) -> Column:
-    """Remove accents from Latin letters; ``keep_enye`` leaves Ñ/ñ alone."""
+    """Remove accents from Latin letters; ``keep_enye`` leaves Ñ/ñ alone.
+
+    Plain ASCII text (byte length equal to character length) is passed
+    through without the per-character translation.
+    """
     src, dst = _fold_table(keep_enye)
-    folded = F.translate(c, src, dst)
-    return F.regexp_replace(folded, r"\p{Mn}+", "")
+    folded = F.regexp_replace(F.translate(c, src, dst), r"\p{Mn}+", "")
+    return F.when(F.octet_length(c) == F.length(c), c).otherwise(folded)
 
 
 def squish(c: Column) -> Column:

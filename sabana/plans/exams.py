@@ -16,10 +16,11 @@ from sabana.functions.categorical import level_code, level_of_code, level_or_nul
 from sabana.functions.numbers import to_double, to_int_half_even
 from sabana.functions.text import fold_upper, place_key
 from sabana.operators.impute import (
-    fit_balanced_logistic,
     linear_score,
+    logistic_fit_many,
     mode_value,
     ridge_fit,
+    ridge_fit_many,
     stratified_sample,
 )
 from sabana.operators.joins import enrich, require_unique
@@ -152,20 +153,42 @@ def predictor_medians(typed: DataFrame) -> dict[str, float | None]:
 
 
 def impute_binary_indicators(typed: DataFrame, med: dict | None = None, seed: int = 1) -> DataFrame:
-    """Fill the yes/no indicators with class-balanced logistic models."""
+    """Fill the yes/no indicators with class-balanced logistic models.
+
+    Each target trains on a seeded stratified sample of at most
+    ``BINARY_TRAIN_ROWS`` observed rows, weighted n/(2·n_class); the three
+    models are fitted together (one grouped pass per Newton step).
+    """
     med = med or predictor_medians(typed)
     xcols = _predictor_frame(typed, med)
     feats = list(xcols)
     base = typed.withColumns(xcols)
-    fills: dict[str, Column] = {}
-    for t in BINARY:
-        observed = base.where(F.col(t).isNotNull()).select(t, *feats)
-        if observed.limit(1).count() == 0 or base.where(F.col(t).isNull()).limit(1).count() == 0:
+    stats = base.agg(*[F.count(t).alias(f"{t}__o") for t in BINARY], *[F.count_if(F.col(t).isNull()).alias(f"{t}__z") for t in BINARY]).collect()[0]
+    targets = [t for t in BINARY if stats[f"{t}__o"] and stats[f"{t}__z"]]
+    if not targets:
+        return typed
+    weights = {}
+    entries = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.col(t).cast("double").alias("y")) for t in targets]))
+    observed = base.select(entries.alias("__e"), *feats).select("__e.t", "__e.y", *feats).where(F.col("y").isNotNull())
+    train = stratified_sample(observed, "y", BINARY_TRAIN_ROWS, seed, within="t").persist()
+    counts = {(r["t"], int(r["y"])): r["n"] for r in train.groupBy("t", "y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    single = {}
+    for t in targets:
+        n0, n1 = counts.get((t, 0), 0), counts.get((t, 1), 0)
+        if not n0 or not n1:
+            single[t] = 1 if n1 else 0
             continue
-        train = stratified_sample(observed, t, BINARY_TRAIN_ROWS, seed).persist()
-        b0, w = fit_balanced_logistic(train, t, feats)
-        train.unpersist()
-        pred = F.when(linear_score(b0, w, feats) >= 0, F.lit(1)).otherwise(F.lit(0))
+        n = n0 + n1
+        weights[t] = {0: n / (2.0 * n0), 1: n / (2.0 * n1)}
+    fits = logistic_fit_many(train.where(F.col("t").isin(*weights)), list(weights), feats, weights) if weights else {}
+    train.unpersist()
+    fills: dict[str, Column] = {}
+    for t in targets:
+        if t in fits:
+            b0, w = fits[t]
+            pred = F.when(linear_score(b0, w, feats) >= 0, F.lit(1)).otherwise(F.lit(0))
+        else:
+            pred = F.lit(single[t])
         fills[t] = F.coalesce(F.col(t), pred).cast("int")
     return base.withColumns(fills).drop(*feats)
 
@@ -178,28 +201,33 @@ def _ordinal_specs(typed: DataFrame) -> dict[str, list]:
 
 
 def impute_ordinal_attributes(typed: DataFrame, med: dict | None = None, seed: int = 1) -> DataFrame:
-    """Fill ordinal attributes by ridge regression on level codes, rounded and clipped."""
+    """Fill ordinal attributes by ridge regression on level codes, rounded and clipped.
+
+    Each target trains on about ``ORDINAL_TRAIN_ROWS`` of its observed rows
+    (a seeded uniform draw); all targets are fitted in one aggregate pass.
+    """
     med = med or predictor_medians(typed)
     xcols = _predictor_frame(typed, med)
     feats = list(xcols)
     base = typed.withColumns(xcols)
     specs = _ordinal_specs(typed)
     counts = base.agg(*[F.count(t).alias(t) for t in ORDINAL_TARGETS]).collect()[0]
+    codes = {
+        t: level_code(F.col(t).cast("string"), [str(x) for x in levels]).cast("double")
+        for t, levels in specs.items()
+        if counts[t] and levels
+    }
+    include = {t: F.col("__u") < F.lit(min(1.0, ORDINAL_TRAIN_ROWS / counts[t])) for t in codes}
+    fits = ridge_fit_many(base.withColumn("__u", F.rand(seed)), codes, feats, include, alpha=1.0)
     fills: dict[str, Column] = {}
-    for t, levels in specs.items():
-        n_obs = counts[t]
-        if not n_obs or not levels:
+    for t, fit in fits.items():
+        if fit is None:
             continue
-        code = F.col(t) if t in NUMERIC_ORDINALS else None
-        code = level_code(F.col(t).cast("string") if t in NUMERIC_ORDINALS else F.col(t), [str(x) for x in levels])
-        frac = min(1.0, ORDINAL_TRAIN_ROWS / n_obs)
-        train = base.select(code.alias("__y"), *feats).where(F.col("__y").isNotNull())
-        if frac < 1.0:
-            train = train.sample(fraction=frac, seed=seed)
-        b0, w = ridge_fit(train, "__y", feats, alpha=1.0)
+        b0, w = fit
+        levels = [str(x) for x in specs[t]]
         k = len(levels)
         pcode = F.least(F.greatest(F.bround(linear_score(b0, w, feats), 0), F.lit(0.0)), F.lit(float(k - 1))).cast("int")
-        decoded = level_of_code(pcode, [str(x) for x in levels])
+        decoded = level_of_code(pcode, levels)
         if t in NUMERIC_ORDINALS:
             decoded = decoded.cast("int")
         fills[t] = F.coalesce(F.col(t), decoded)

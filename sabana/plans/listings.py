@@ -70,13 +70,13 @@ def curate_listings(raw: DataFrame, brands: DataFrame, prices: DataFrame, fuzzy:
     """Cleaned distinct listings with brand country and new-car price (exact, fuzzy or none)."""
     cl = clean_listings(raw).withColumn("listing_key", listing_key(F.col("brand"), F.col("model")))
     out = enrich(cl, brands.select("brand", F.col("country").alias("brand_country")), "brand", name="brands")
-    exact = prices.select(F.col("key").alias("__ek"), F.col("price_clean").alias("__ep"), F.col("currency").alias("__ec"))
+    exact = prices.select(F.col("key").alias("__ek"), F.col("price_clean").alias("__ep"), F.col("currency").alias("__ec"), F.lit(True).alias("__em"))
     out = enrich(out, exact, "listing_key", "__ek", name="new car prices")
     fz = fuzzy.where(F.col("matched_key").isNotNull()).select(F.col("listing_key").alias("__fk"), "matched_key")
     out = enrich(out, fz, "listing_key", "__fk", name="fuzzy matches")
     fp = prices.select(F.col("key").alias("__mk"), F.col("price_clean").alias("__fp"), F.col("currency").alias("__fc"))
     out = enrich(out, fp, "matched_key", "__mk", validate=False)
-    has_exact = F.col("__ep").isNotNull() | F.col("__ec").isNotNull()
+    has_exact = F.coalesce(F.col("__em"), F.lit(False))
     has_fuzzy = F.col("matched_key").isNotNull()
     return out.select(
         *[c for c in CURATED_COLUMNS if c not in ("price_clean", "currency", "match")],

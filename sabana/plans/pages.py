@@ -156,7 +156,7 @@ def _index_links(block_class: str, list_class: str):
                     for ul in block.find_all("ul", classes=(list_class,)):
                         for a in ul.find_all("a"):
                             href = a.attrs.get("href")
-                            out.append((dept, a.text().strip(), H.resolve(url, href) if href is not None else None))
+                            out.append((dept, a.text().strip(), href.strip() if href is not None else None))
             yield pd.DataFrame(out, columns=["departamento", "municipio", "url"])
 
     return run

@@ -162,8 +162,8 @@ def transaction_warehouse_refresh(spark: SparkSession, folder: str, run_id: str
     for name, key in X.LOOKUP_KEYS:
         require_unique(typed_lookups[name], key, name)
     tx = load(spark, folder, "transactions")
-    fact = stage("fact_transactions", lambda: X.transactions_fact(tx, typed_lookups["shoppers"], typed_lookups["products"], typed_lookups["country_region"], typed_lookups["fx_rates"]))
-    daily = stage("agg_daily", lambda: X.transactions_daily(fact))
+    fact = stage("transactions_fact", lambda: X.transactions_fact(tx, typed_lookups["shoppers"], typed_lookups["products"], typed_lookups["country_region"], typed_lookups["fx_rates"]))
+    daily = stage("transactions_daily", lambda: X.transactions_daily(fact))
     db = stored_database(spark, "sabana_shop")
     for name, df in (("fact_transactions", fact), ("agg_daily", daily)):
         st.run(f"csv_{name}", lambda d=df: d, "csv")

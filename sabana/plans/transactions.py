@@ -143,7 +143,7 @@ def transactions_null_profile(fact: DataFrame) -> DataFrame:
 
 def amount_box_stats(fact: DataFrame) -> DataFrame:
     long = fact.select(F.lit("amount_usd").alias("measure"), F.col("amount_usd").alias("v")).where(F.col("v").isNotNull())
-    return box_stats_long(long, ["measure"]).drop("measure")
+    return box_stats_long(long, ["measure"], many_values=True).drop("measure")
 
 
 def amount_histograms(fact: DataFrame, bins: int = 30) -> DataFrame:

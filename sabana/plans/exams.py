@@ -25,6 +25,7 @@ from sabana.operators.impute import (
 )
 from sabana.operators.joins import enrich, require_unique
 from sabana.operators.warehouse import attach_keys, build_dimension
+from sabana.sources.files import spread
 
 # Identifying and unused raw columns removed by typing.
 DROPPED_RAW = [
@@ -135,7 +136,7 @@ def type_exam_results(raw: DataFrame) -> DataFrame:
             out[c] = level_or_null(f, LEVELS[c])
         else:
             out[c] = src
-    return raw.select([out[c].alias(c) for c in TYPED_COLUMNS])
+    return spread(raw).select([out[c].alias(c) for c in TYPED_COLUMNS])
 
 
 def _predictor_frame(typed: DataFrame, med: dict[str, float | None]) -> dict[str, Column]:

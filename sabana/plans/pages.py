@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sabana.functions.numbers import all_digits, decimal_comma, grouped_integer
 from sabana.functions.text import lower_trim
 from sabana.sources import html as H
+from sabana.sources.files import spread
 
 HDI_PAGE = "/wiki/Anexo:Departamentos_por_IDH"
 POVERTY_PAGE = "/estadisticas/pobreza-monetaria"
@@ -198,7 +199,7 @@ def extract_municipality_population(
     ).select(F.trim("departamento").alias("departamento"), F.trim("municipio").alias("municipio"), F.trim("url").alias("url"))
     links = links.persist()
     wanted = links.select("url").where(F.col("url").isNotNull()).distinct()
-    linked = latest(pages.join(wanted, "url", "left_semi")).select("url", "html")
+    linked = spread(latest(pages.join(wanted, "url", "left_semi")).select("url", "html"))
     blocks = linked.mapInPandas(_block_text(block_class, keyword), "url string, block string")
     pop = blocks.select("url", grouped_integer(F.col("block"), keyword).alias("poblacion"))
     return links.join(pop, "url", "left").select("departamento", "municipio", "url", "poblacion")
@@ -263,7 +264,7 @@ def _cards(card_classes: tuple[str, ...], next_class: str):
 
 def extract_price_cards(pages: DataFrame, marker: str = LISTING_PAGES) -> DataFrame:
     """One row per listing card of every listing page, with the page's next link."""
-    src = latest(pages.where(F.col("url").contains(marker))).select("url", "html")
+    src = spread(latest(pages.where(F.col("url").contains(marker))).select("url", "html"))
     return src.mapInPandas(
         _cards(("card", "aviso-auto"), "pag-siguiente"),
         "page_url string, position int, title string, price_raw string, detail_url string, next_url string",

@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     # Wide projections of fitted-model expressions make constraint inference
     # grow very large while adding nothing these jobs can use.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Wide cleaning projections generate large methods; above this size the
+    # JVM would not JIT-compile them, so Spark splits the stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

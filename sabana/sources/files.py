@@ -18,6 +18,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when it arrives in fewer partitions.
+
+    A small input (one Parquet row group) would otherwise run CPU-heavy
+    parsing in one or two tasks; a large input already has enough splits and
+    is returned as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to string: the all-text staging form of a raw file."""
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])

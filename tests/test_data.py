@@ -112,3 +112,18 @@ def test_reports_run(spark, folder):
     assert sum(x.top5 for x in r) <= 5 and sum(x.bottom5 for x in r) <= 5
     total = sum(x.total_estudiantes for x in r)
     assert total == exam_jobs.ExamWarehouse.of(spark, folder).curated.where("punt_global is not null").count()
+
+
+def test_refresh_resumes_with_same_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = {r.stage: r.rows for r in transaction_jobs.transaction_warehouse_refresh(spark, folder, run_id="resume-check").collect()}
+    second = {r.stage: r.rows for r in transaction_jobs.transaction_warehouse_refresh(spark, folder, run_id="resume-check").collect()}
+    assert first == second and first["transactions_fact"] > 0
+
+
+def test_curated_csv_round_trip(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    r = exam_jobs.exam_curated_export(spark, folder).collect()[0]
+    assert r.rows_written == r.rows_read_back and r.columns == 39
+    copy = exam_jobs.exam_store_copy(spark, folder).collect()[0]
+    assert copy.equal and copy.rows_source == exam_jobs.ExamWarehouse.of(spark, folder).prepared.count()

@@ -153,3 +153,12 @@ SELECT "column", COUNT(*) FILTER (WHERE value IS NULL) AS nulls,
 FROM exam_results UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))
 GROUP BY "column"
 """
+
+# Reference SQL (DuckDB dialect): raw values and their counts of each categorical column.
+EXAM_DOMAIN_PROFILE_SQL = """
+SELECT "column", value, COUNT(*) AS n
+FROM exam_results UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(lambda c: NOT (
+  regexp_matches(c, '^(punt_|percentil_)')
+  OR c IN ('estu_consecutivo', 'estu_fechanacimiento', 'estu_inse_individual', 'cole_nombre_establecimiento')))))
+GROUP BY ALL
+"""

@@ -109,3 +109,48 @@ SELECT lookup, key, SUM(n) AS rows, COUNT(v) AS distinct_keys,
        COUNT(*) FILTER (WHERE v IS NOT NULL AND n > 1) = 0 AS ok
 FROM g GROUP BY lookup, key
 """
+
+# Null count of every fact column.
+TRANSACTIONS_NULL_PROFILE_SQL = f"""
+SELECT "column", COUNT(*) FILTER (WHERE value IS NULL) AS nulls
+FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM ({TRANSACTIONS_FACT_SQL}) fact)
+UNPIVOT INCLUDE NULLS (value FOR "column" IN (COLUMNS(*)))
+GROUP BY "column"
+"""
+
+# Trailing seven-row mean of the paid daily total.
+DAILY_REVENUE_MOVING_AVERAGE_SQL = f"""
+SELECT date, region, country, category, total_usd, n,
+       AVG(total_usd) OVER (ORDER BY date, region, country, category ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling7
+FROM ({TRANSACTIONS_DAILY_SQL}) daily
+"""
+
+# Shapes, repeated ids and unparseable times of the outputs.
+TRANSACTIONS_SUMMARY_SQL = f"""
+SELECT f.fact_rows, 13 AS fact_cols, d.daily_rows, 7 AS daily_cols, f.duplicates_txn_id, f.invalid_ts
+FROM (SELECT COUNT(*) AS fact_rows, COUNT(*) - COUNT(DISTINCT txn_id) AS duplicates_txn_id,
+             COUNT(*) FILTER (WHERE ts IS NULL) AS invalid_ts FROM ({TRANSACTIONS_FACT_SQL}) x) f,
+     (SELECT COUNT(*) AS daily_rows FROM ({TRANSACTIONS_DAILY_SQL}) y) d
+"""
+
+# Format class of each raw transaction and signup time text.
+TS_FORMAT_CENSUS_SQL = r"""
+WITH t AS (
+  SELECT 'transactions' AS source, ts AS v FROM transactions
+  UNION ALL SELECT 'shoppers', signup_ts FROM shoppers
+)
+SELECT source,
+  CASE
+    WHEN v IS NULL THEN 'null'
+    WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         AND try_strptime(v, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN 'iso_z'
+    WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}:\d{2}')
+         AND try_strptime(v, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL THEN 'iso_offset'
+    WHEN regexp_full_match(v, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'iso_space'
+    WHEN regexp_full_match(v, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}')
+         AND try_strptime(v, '%Y/%m/%d %H:%M') IS NOT NULL THEN 'slash_minute'
+    ELSE 'unrecognised' END AS format,
+  COUNT(*) AS n
+FROM t GROUP BY ALL
+"""

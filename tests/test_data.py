@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from sabana.plans import candidate_jobs, exam_jobs, listing_jobs, transaction_jobs
 from sabana.plans import exams as E
 from sabana.plans.candidates_sql import CANDIDATE_EMAIL_DUPLICATES_SQL, LISTING_DUPLICATE_COUNT_SQL
-from sabana.plans.exam_audits import EXAM_NULL_PROFILE_SQL
+from sabana.plans.exam_audits import EXAM_DOMAIN_PROFILE_SQL, EXAM_NULL_PROFILE_SQL
 from sabana.plans.transactions_sql import (
     ACTIVE_CUSTOMERS_BY_MONTH_SQL,
     CURRENCY_SHARE_SQL,
+    DAILY_REVENUE_MOVING_AVERAGE_SQL,
     LOOKUP_CARDINALITY_CHECK_SQL,
     RARE_COUNTRY_CATEGORY_SQL,
     TICKET_BY_CATEGORY_SQL,
     TOP_REGIONS_SQL,
     TRANSACTIONS_DAILY_SQL,
     TRANSACTIONS_FACT_SQL,
+    TRANSACTIONS_NULL_PROFILE_SQL,
+    TRANSACTIONS_SUMMARY_SQL,
+    TS_FORMAT_CENSUS_SQL,
     TXN_DUPLICATE_COUNT_SQL,
 )
 
@@ -35,6 +39,11 @@ CASES = [
     (candidate_jobs.candidate_email_duplicates, CANDIDATE_EMAIL_DUPLICATES_SQL),
     (listing_jobs.listing_duplicate_count, LISTING_DUPLICATE_COUNT_SQL),
     (exam_jobs.exam_null_profile, EXAM_NULL_PROFILE_SQL),
+    (exam_jobs.exam_domain_profile, EXAM_DOMAIN_PROFILE_SQL),
+    (transaction_jobs.transactions_null_profile, TRANSACTIONS_NULL_PROFILE_SQL),
+    (transaction_jobs.daily_revenue_moving_average, DAILY_REVENUE_MOVING_AVERAGE_SQL),
+    (transaction_jobs.transactions_summary, TRANSACTIONS_SUMMARY_SQL),
+    (transaction_jobs.ts_format_census, TS_FORMAT_CENSUS_SQL),
 ]
 
 

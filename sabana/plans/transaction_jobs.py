@@ -7,7 +7,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sabana.operators.joins import require_unique
 from sabana.plans import transactions as X

@@ -91,7 +91,7 @@ class ExamWarehouse:
     @cached_property
     def prepared(self) -> DataFrame:
         shared_root(self.spark)
-        return E.prepare_exam_results(self.raw, self.seed).checkpoint(eager=True)
+        return E.prepare_exam_results(self.raw, self.seed, typed=self.typed).checkpoint(eager=True)
 
     @cached_property
     def curated(self) -> DataFrame:

@@ -259,14 +259,15 @@ def fill_grade(typed: DataFrame) -> DataFrame:
     return typed if m is None else typed.withColumn("estu_grado", F.coalesce(F.col("estu_grado"), F.lit(m)))
 
 
-def prepare_exam_results(raw: DataFrame, seed: int = 1) -> DataFrame:
+def prepare_exam_results(raw: DataFrame, seed: int = 1, typed: DataFrame | None = None) -> DataFrame:
     """Typed exams with every gap filled or the row dropped.
 
     Filling uses only typed values, so a non-null value is never changed.
-    The typed frame is checkpointed to the shared checkpoint folder because
-    every model reads it; that also keeps each model's plan short.
+    The typed frame (computed here unless ``typed`` is given) is checkpointed
+    to the shared checkpoint folder because every model reads it; that also
+    keeps each model's plan short.
     """
-    typed = type_exam_results(raw).checkpoint(eager=True)
+    typed = (typed if typed is not None else type_exam_results(raw)).checkpoint(eager=True)
     med = predictor_medians(typed)
     filled = fill_unknown(typed)
     filled = fill_grade(filled)

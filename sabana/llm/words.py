@@ -41,10 +41,18 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words ``[^\\x20\\x09-\\x0D]+``."""
+_SPACE = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
+_PUNCTUATION = np.array([not chr(c).isalnum() for c in range(128)])
+
+
+def word_spans(points: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words ``[^\\x20\\x09-\\x0D]+``.
+
+    Without ``punctuation`` the other ASCII signs part words too.
+    """
+    table = _SPACE if punctuation else _PUNCTUATION
     inside = np.zeros(len(points) + 2, np.int8)
-    inside[1:-1] = (points != 32) & ((points < 9) | (points > 13))
+    inside[1:-1] = ~table[np.minimum(points, 127)] | (points > 126)
     edges = np.diff(inside)
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
@@ -71,6 +79,12 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def text_word_hashes(text: str | None) -> np.ndarray:
-    """The word hashes of a whole text; none for null."""
+    """The hashes of the words of a whole text; none for null."""
     points = code_points(text or "")
     return word_hashes(points, *word_spans(points))
+
+
+def plain_word_hashes(text: str | None) -> np.ndarray:
+    """As ``text_word_hashes``, but blind to case and punctuation."""
+    points = code_points((text or "").lower())
+    return word_hashes(points, *word_spans(points, punctuation=False))

@@ -78,6 +78,14 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * inverses[:n])
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch ``hashes[start:end]``; lengths may differ."""
+    powers, inverses = _powers(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def text_word_hashes(text: str | None) -> np.ndarray:
     """The hashes of the words of a whole text; none for null."""
     points = code_points(text or "")

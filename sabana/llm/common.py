@@ -13,9 +13,14 @@ from sabana.sources.files import load
 BATCH_ROWS = 512
 
 
-def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; texts reach Python in batches of at most ``BATCH_ROWS`` rows."""
+def small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in batches of at most ``BATCH_ROWS`` rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, to be handed to Python in small batches."""
+    small_batches(spark)
     return load(spark, folder, name)
 
 

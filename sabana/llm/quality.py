@@ -158,12 +158,13 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~held_out(F.col("doc_id")))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns.
 
-    Repeated rows are kept alike, as equal texts have equal scores.
+    The classifier learns from the documents ``labelled``, as ``labels`` marks
+    them.  Equal texts have equal scores, so repeated rows fare alike.
     """
-    return docs.where(score(F.col("text"), fit(docs, training_labels(labels))) >= threshold)
+    return docs.where(score(F.col("text"), fit(labelled, training_labels(labels))) >= threshold)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sabana.session import configure
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``."""
+    """One Parquet table ``<folder>/<name>.parquet``.
+
+    Jobs begin by loading their inputs, so this also applies the session
+    settings that all of them rely on.
+    """
+    configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabana.session import shared_root
+from sabana.session import job_folder, shared_root
 from sabana.sources.files import load
 
 BATCH_ROWS = 512
@@ -38,3 +38,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the session's shared checkpoint folder and read back from there."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back, for tables that several steps read."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabana.llm.common import read, whole_text
+from sabana.llm.common import cut_lineage, read, stored, whole_text
 from sabana.llm.suffix_automaton import SuffixAutomaton
 from sabana.llm.words import run_hashes, span_hashes, text_word_hashes
 
@@ -66,12 +66,6 @@ def _windows(column: str = "place") -> Column:
     return F.col(column).bitwiseAND(F.lit(0xFF))
 
 
-def _later_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that are not the first with their keys, by document and place."""
-    first = rows.groupBy(*keys).agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return rows.join(first.drop("n"), keys).where(F.struct("id", "place") > F.col("first")).select("id", "place")
-
-
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """id, digest, start, windows: the stretches of windows that also start earlier.
 
@@ -94,20 +88,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             )
 
     found = docs.select("id", "digest", "text").mapInPandas(rows, "anchor long, passage long, id long, place long")
-    anchors = found.groupBy("anchor").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.min("passage").alias("low"), F.max("passage").alias("high"), F.count(F.lit(1)).alias("n")
-    )
-    shared = found.join(anchors.where("n > 1").drop("n"), "anchor")
-    copies = shared.where("low = high").where(F.struct("id", "place") > F.col("first")).select("id", "place")
-
-    # Anchors whose passages are not all equal: copies aside, compare what remains.
-    mixed = shared.where("low != high").select("anchor", "passage", "id", "place")
-    distinct = mixed.groupBy("anchor", "passage").agg(F.min(F.struct("id", "place")).alias("first"))
-    variants = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
-    compare = distinct.join(variants, "anchor").select("anchor", "variants", "first.id", "first.place")
-    partly = _compared(docs, compare)
-    every = copies.union(_later_copies(mixed, ["anchor", "passage"])).union(partly)
-    return every.select("id", F.shiftright("place", 40).alias("digest"), _start().alias("start"), _windows().alias("windows"))
+    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = stored(found.join(repeated, "anchor"), "repeated_passages")
+
+    # Of equal passages the first stands for all; those that differ are compared.
+    first = shared.groupBy("anchor", "passage").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = cut_lineage(first.select("anchor", "passage", "first.id", "first.place", "n"))
+    original = first.where("n > 1").select("anchor", "passage", F.struct("id", "place").alias("first"))
+    copies = shared.join(original, ["anchor", "passage"]).where(F.struct("id", "place") > F.col("first")).select("id", "place")
+    variants = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+    partly = _compared(docs, first.join(variants, "anchor").select("anchor", "variants", "id", "place"))
+    return copies.union(partly).select("id", F.shiftright("place", 40).alias("digest"), _start().alias("start"), _windows().alias("windows"))
 
 
 def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
@@ -144,8 +135,13 @@ def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
                 automaton.add(sequence)
         return pd.DataFrame(out, columns=["id", "place"])
 
+    passages = cut_lineage(passages)
     grouped = passages.where("words IS NOT NULL").groupBy(F.pmod("anchor", F.lit(shares)).alias("share"))
-    return grouped.applyInPandas(seen_before, "id long, place long").union(_later_copies(passages.where("words IS NULL").drop("words"), ["anchor"]))
+    # For windows compared singly, ``anchor`` is the hash of the window itself.
+    singles = passages.where("words IS NULL").select("anchor", "id", "place")
+    first = singles.groupBy("anchor").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = singles.join(first, "anchor").where(F.struct("id", "place") > F.col("first")).select("id", "place")
+    return grouped.applyInPandas(seen_before, "id long, place long").union(later)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

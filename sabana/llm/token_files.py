@@ -39,7 +39,7 @@ FITTING = 0.95
 CHUNK_IDS = 1 << 16
 
 #: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 _HEADER = struct.Struct("<4sII")
 _MAGIC = b"PFR1"

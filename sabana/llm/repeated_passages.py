@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabana.llm.common import cut_lineage, read, stored, whole_text
+from sabana.llm.common import read, stored, whole_text
 from sabana.llm.suffix_automaton import SuffixAutomaton
 from sabana.llm.words import run_hashes, span_hashes, text_word_hashes
 
@@ -93,7 +93,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     # Of equal passages the first stands for all; those that differ are compared.
     first = shared.groupBy("anchor", "passage").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = cut_lineage(first.select("anchor", "passage", "first.id", "first.place", "n"))
+    first = stored(first.select("anchor", "passage", "first.id", "first.place", "n"), "first_passages")
     original = first.where("n > 1").select("anchor", "passage", F.struct("id", "place").alias("first"))
     copies = shared.join(original, ["anchor", "passage"]).where(F.struct("id", "place") > F.col("first")).select("id", "place")
     variants = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
@@ -135,7 +135,7 @@ def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
                 automaton.add(sequence)
         return pd.DataFrame(out, columns=["id", "place"])
 
-    passages = cut_lineage(passages)
+    passages = stored(passages, "compared_passages")
     grouped = passages.where("words IS NOT NULL").groupBy(F.pmod("anchor", F.lit(shares)).alias("share"))
     # For windows compared singly, ``anchor`` is the hash of the window itself.
     singles = passages.where("words IS NULL").select("anchor", "id", "place")

@@ -33,8 +33,8 @@ def decimal_comma(c: Column) -> Column:
     return to_double(F.replace(F.trim(c), F.lit(","), F.lit(".")))
 
 
-def grouped_integer(c: Column, label: str | None = None) -> Column:
-    """Integer written with ``.``, space or no-break-space grouping.
+def grouped_integer(c: Column, label: str | None = None, dots: bool = True) -> Column:
+    """Integer written with space, no-break-space or (if ``dots``) ``.`` grouping.
 
     ``label`` is removed first, so ``Población 12.345`` gives 12345.  The rest
     must be all digits, else null.
@@ -42,7 +42,7 @@ def grouped_integer(c: Column, label: str | None = None) -> Column:
     t = c
     if label:
         t = F.replace(t, F.lit(label), F.lit(""))
-    t = F.regexp_replace(t, r"[.\s\u00A0\u202F]", "")
+    t = F.regexp_replace(t, r"[.\s\u00A0\u202F]" if dots else r"[ \u00A0]", "")
     return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("long"))
 
 

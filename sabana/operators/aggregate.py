@@ -8,25 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mean_rounded(c: Column, digits: int) -> Column:
-    """Mean rounded half away from zero.
+def ratio_rounded(numerator: Column, denominator: Column, digits: int) -> Column:
+    """The quotient of two whole numbers, rounded half away from zero in one step.
 
-    Integer inputs are averaged as decimals, so the rounding sees the exact
-    mean rather than its binary approximation.
+    The rounding is done on whole numbers, so a quotient just under a half
+    isn't first rounded up to it.  Null unless the denominator is above 0.
     """
-    return F.round(F.avg(c.cast("decimal(38,0)")), digits).cast("double")
+    den = F.when(denominator > 0, denominator.cast("decimal(20,0)") * 2).cast("decimal(38,0)")
+    doubled = (F.abs(numerator).cast("decimal(24,0)") * F.lit(2 * 10**digits).cast("decimal(13,0)")).cast("decimal(38,0)") + denominator
+    whole = ((doubled - doubled % den) / den).cast("decimal(38,0)").cast("double")
+    return F.signum(numerator.cast("double")) * whole / F.lit(float(10**digits))
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """A double rounded half away from zero."""
-    return F.round(c, digits)
+def mean_rounded(c: Column, digits: int) -> Column:
+    """Mean of a column of whole numbers, rounded half away from zero."""
+    return ratio_rounded(F.sum(c.cast("decimal(20,0)")), F.count(c), digits)
 
 
 def rate_per(count: Column, population: Column, per: int = 1000, digits: int = 3) -> Column:
     """``count · per / population`` rounded; null when population is 0 or null."""
-    num = count.cast("decimal(38,0)") * F.lit(per)
-    den = F.when(population != 0, population.cast("decimal(38,0)"))
-    return F.round(num / den, digits).cast("double")
+    return ratio_rounded(count * F.lit(per), population, digits)
 
 
 def mark_extremes(

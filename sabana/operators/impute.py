@@ -2,7 +2,7 @@
 
 Model fitting never gathers rows on the driver.  Ridge regression aggregates
 the centred normal equations on Spark and solves the small p×p system
-locally; logistic regression uses MLlib.  Fitted models are applied as
+locally; logistic regression takes Newton steps.  Fitted models are applied as
 native column expressions, and only null targets are replaced.
 """
 
@@ -239,25 +239,3 @@ def logistic_fit_many(
         if not active or not sums:
             break
     return {t: (float(b[0]), b[1:]) for t, b in beta.items()}
-
-
-def fit_balanced_logistic(
-    train: DataFrame, target: str, features: Sequence[str], reg: float = 1.0, max_iter: int = 100
-) -> tuple[float, np.ndarray]:
-    """Class-balanced L2 logistic regression (weight n/(2·n_class)) via MLlib."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    counts = {r[target]: r["n"] for r in train.groupBy(target).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(counts.values())
-    if len(counts) < 2:
-        only = next(iter(counts))
-        return (30.0 if only == 1 else -30.0), np.zeros(len(features))
-    weight = F.when(F.col(target) == 1, F.lit(n / (2.0 * counts[1]))).otherwise(F.lit(n / (2.0 * counts[0])))
-    data = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias("__y"), weight.alias("__w"))
-    vec = VectorAssembler(inputCols=list(features), outputCol="__x").transform(data)
-    model = LogisticRegression(
-        featuresCol="__x", labelCol="__y", weightCol="__w", regParam=reg / n, elasticNetParam=0.0,
-        standardization=True, maxIter=max_iter, family="binomial",
-    ).fit(vec)
-    return float(model.intercept), np.array(model.coefficients.toArray())

@@ -53,8 +53,7 @@ def require_unique(df: DataFrame, keys: str | Sequence[str], name: str = "lookup
 
 def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``lookup`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def enrich(

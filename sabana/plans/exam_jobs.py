@@ -40,9 +40,17 @@ EXAM_RULES = [
 _REGISTRY: dict[tuple[str, str], "ExamWarehouse"] = {}
 
 
-def run_key(folder: str) -> str:
-    """A stable run id for one input folder, so a restarted run resumes."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+def run_key(spark: SparkSession, folder: str, tables: list[str]) -> str:
+    """A run id for the present state of some input tables.
+
+    It follows the names, sizes and times of their files: a restarted run
+    resumes, and changed input starts a new one.
+    """
+    state = [folder.rstrip("/")]
+    for name in tables:
+        files = load(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state += sorted(str(tuple(row)) for row in files.collect())
+    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
 
 
 class ExamWarehouse:
@@ -115,11 +123,18 @@ def stored_database(spark: SparkSession, name: str) -> str:
     return name
 
 
+def stored_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """``df`` as a stored table that replaces an earlier one, read back."""
+    table = f"{stored_database(df.sparkSession, database)}.{name}"
+    replace_table(df, table)
+    return df.sparkSession.table(table)
+
+
 # ---------------------------------------------------------------- extraction
 
 
 def extract_department_hdi(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).hdi
+    return stored_table(_wh(spark, folder).hdi, "sabana_exam", "staging_hdi")
 
 
 def extract_poverty_chart_link(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,11 +142,11 @@ def extract_poverty_chart_link(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_department_poverty(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).poverty
+    return stored_table(_wh(spark, folder).poverty, "sabana_exam", "staging_poverty")
 
 
 def extract_municipality_population(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).population
+    return stored_table(_wh(spark, folder).population, "sabana_exam", "staging_population")
 
 
 # ---------------------------------------------------------------- preparation
@@ -142,7 +157,13 @@ def type_exam_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_exam_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).prepared
+    """The prepared table, stored; a report tells how many rows and columns were removed."""
+    w = _wh(spark, folder)
+    prepared = stored_table(w.prepared, "sabana_exam", "prepared")
+    removed = [(w.raw.count() - prepared.count(), len(set(w.raw.columns) - set(prepared.columns)))]
+    report = spark.createDataFrame(removed, "rows_removed long, columns_removed int")
+    write_json(report.coalesce(1), f"{job_folder(spark, 'prepared_exams')}/report")
+    return prepared
 
 
 def impute_binary_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +291,12 @@ def exam_store_copy(spark: SparkSession, folder: str) -> DataFrame:
     db = stored_database(spark, "sabana_exam")
     replace_table(src, f"{db}.prepared_exams")
     tgt = spark.table(f"{db}.prepared_exams")
-    a = src.agg(F.count(F.lit(1)).alias("rows_source"))
-    b = tgt.agg(F.count(F.lit(1)).alias("rows_target"))
-    return a.crossJoin(b).select("rows_source", "rows_target", (F.col("rows_source") == F.col("rows_target")).alias("equal"))
+    # Equal sums of row hashes besides equal counts: the same rows, in any order.
+    content = F.sum(F.xxhash64(*src.columns).cast("decimal(38,0)"))
+    a = w.prepared.agg(F.count(F.lit(1)).alias("rows_source"), content.alias("a"))
+    b = tgt.agg(F.count(F.lit(1)).alias("rows_target"), content.alias("b"))
+    same = (F.col("rows_source") == F.col("rows_target")) & F.col("a").eqNullSafe(F.col("b"))
+    return a.crossJoin(b).select("rows_source", "rows_target", same.alias("equal"))
 
 
 # ---------------------------------------------------------------- star
@@ -368,7 +392,7 @@ def exam_warehouse_refresh(spark: SparkSession, folder: str, run_id: str | None
     ``run_id`` (by default derived from the input folder) skips committed
     stages and ends with the same tables.
     """
-    st = Stages(spark, job_folder(spark, "exam_warehouse", run_id or run_key(folder)))
+    st = Stages(spark, job_folder(spark, "exam_warehouse", run_id or run_key(spark, folder, ["web_pages", "exam_results"])))
     pages = load(spark, folder, "web_pages")
     raw = load(spark, folder, "exam_results")
     counts: list[tuple[str, int]] = []
@@ -398,6 +422,10 @@ def exam_warehouse_refresh(spark: SparkSession, folder: str, run_id: str | None
     for name in list(E.DIMENSIONS) + ["fact_exam"]:
         star[name] = stage(name, lambda n=name: star_part(n))
     require_integrity(E.star_constraints(star))
+    for name, part in star.items():
+        if not st.done(f"stored_{name}"):
+            stored_table(part, "sabana_exam", name)
+            st.write(f"stored_{name}", spark.createDataFrame([(name,)], "table string"))
     for name, fn in REPORTS.items():
         st.run(f"report_{name}", lambda f=fn: f(star))
     return spark.createDataFrame(counts, "stage string, rows long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sabana.functions.numbers import to_int_half_even
 from sabana.functions.text import place_key
-from sabana.operators.aggregate import mark_extremes, rate_per
+from sabana.operators.aggregate import mark_extremes, rate_per, ratio_rounded
 from sabana.operators.joins import sized_broadcast
 from sabana.operators.profile import box_stats, histogram_long, kde_long
 from sabana.plans.exams import SCORES
@@ -21,7 +21,7 @@ HIGH_SCORE = 300
 
 
 def _ratio(sum_col: str, n_col: str, digits: int):
-    return F.round(F.col(sum_col).cast("decimal(38,0)") / F.when(F.col(n_col) > 0, F.col(n_col).cast("decimal(38,0)")), digits).cast("double")
+    return ratio_rounded(F.col(sum_col), F.col(n_col), digits)
 
 
 def _per_id(fact: DataFrame, idc: str, cols: list[str]) -> DataFrame:

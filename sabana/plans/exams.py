@@ -171,7 +171,9 @@ def impute_binary_indicators(typed: DataFrame, med: dict | None = None, seed: in
     weights = {}
     entries = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.col(t).cast("double").alias("y")) for t in targets]))
     observed = base.select(entries.alias("__e"), *feats).select("__e.t", "__e.y", *feats).where(F.col("y").isNotNull())
-    train = stratified_sample(observed, "y", BINARY_TRAIN_ROWS, seed, within="t").persist()
+    # The sample is bounded, and every step of the fit reads it: one partition to a core is enough.
+    cores = typed.sparkSession.sparkContext.defaultParallelism
+    train = stratified_sample(observed, "y", BINARY_TRAIN_ROWS, seed, within="t").coalesce(cores).persist()
     counts = {(r["t"], int(r["y"])): r["n"] for r in train.groupBy("t", "y").agg(F.count(F.lit(1)).alias("n")).collect()}
     single = {}
     for t in targets:
@@ -205,7 +207,7 @@ def impute_ordinal_attributes(typed: DataFrame, med: dict | None = None, seed: i
     """Fill ordinal attributes by ridge regression on level codes, rounded and clipped.
 
     Each target trains on about ``ORDINAL_TRAIN_ROWS`` of its observed rows
-    (a seeded uniform draw); all targets are fitted in one aggregate pass.
+    (chosen by a seeded hash of the row); all targets are fitted in one aggregate pass.
     """
     med = med or predictor_medians(typed)
     xcols = _predictor_frame(typed, med)
@@ -219,7 +221,7 @@ def impute_ordinal_attributes(typed: DataFrame, med: dict | None = None, seed: i
         if counts[t] and levels
     }
     include = {t: F.col("__u") < F.lit(min(1.0, ORDINAL_TRAIN_ROWS / counts[t])) for t in codes}
-    fits = ridge_fit_many(base.withColumn("__u", F.rand(seed)), codes, feats, include, alpha=1.0)
+    fits = ridge_fit_many(base.withColumn("__u", F.pmod(F.xxhash64(F.lit(seed), *typed.columns), F.lit(1 << 30)) / float(1 << 30)), codes, feats, include, alpha=1.0)
     fills: dict[str, Column] = {}
     for t, fit in fits.items():
         if fit is None:
@@ -254,9 +256,10 @@ def fill_unknown(typed: DataFrame) -> DataFrame:
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in NOMINAL_FILL})
 
 
-def fill_grade(typed: DataFrame) -> DataFrame:
+def fill_grade(df: DataFrame, typed: DataFrame) -> DataFrame:
+    """``df`` with missing grades set to the most common grade of ``typed``."""
     m = mode_value(typed, "estu_grado")
-    return typed if m is None else typed.withColumn("estu_grado", F.coalesce(F.col("estu_grado"), F.lit(m)))
+    return df if m is None else df.withColumn("estu_grado", F.coalesce(F.col("estu_grado"), F.lit(m)))
 
 
 def prepare_exam_results(raw: DataFrame, seed: int = 1, typed: DataFrame | None = None) -> DataFrame:
@@ -270,10 +273,12 @@ def prepare_exam_results(raw: DataFrame, seed: int = 1, typed: DataFrame | None
     typed = (typed if typed is not None else type_exam_results(raw)).checkpoint(eager=True)
     med = predictor_medians(typed)
     filled = fill_unknown(typed)
-    filled = fill_grade(filled)
-    filled = impute_binary_indicators(filled, med, seed)
-    filled = impute_ordinal_attributes(filled, med, seed)
+    # The models see a missing grade as the median, so its mode is filled in after them.
+    # Cutting the lineage after each family of models keeps their expressions from nesting.
+    filled = impute_binary_indicators(filled, med, seed).checkpoint(eager=True)
+    filled = impute_ordinal_attributes(filled, med, seed).checkpoint(eager=True)
     filled = impute_socioeconomic_index(filled, med)
+    filled = fill_grade(filled, typed)
     return filled.na.drop(how="any").select(*TYPED_COLUMNS)
 
 

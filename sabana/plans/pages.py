@@ -66,7 +66,7 @@ def extract_department_hdi(pages: DataFrame, url_suffix: str = HDI_PAGE, table_c
     return cells.select(
         F.col("c1").alias("entidad"),
         decimal_comma(F.col("c2")).alias("idh"),
-        grouped_integer(F.col("c3")).alias("poblacion"),
+        grouped_integer(F.col("c3"), dots=False).alias("poblacion"),
     )
 
 

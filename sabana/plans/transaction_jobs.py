@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sabana.operators.joins import require_unique
 from sabana.plans import transactions as X
-from sabana.plans.exam_jobs import run_key, stored_database
+from sabana.plans.exam_jobs import run_key, stored_database, stored_table
 from sabana.session import job_folder
 from sabana.sources.files import Stages, as_text, load, replace_table, write_csv, write_json
 
@@ -58,11 +58,15 @@ def _wh(spark, folder) -> TransactionWarehouse:
 
 
 def transactions_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fact
+    """Stage the inputs as text and store the fact table."""
+    w = _wh(spark, folder)
+    for name in INPUTS:
+        stored_table(as_text(w.table(name)), "sabana_shop", f"raw_{name}")
+    return stored_table(w.fact, "sabana_shop", "fact_transactions")
 
 
 def transactions_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).daily
+    return stored_table(_wh(spark, folder).daily, "sabana_shop", "agg_daily")
 
 
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +152,7 @@ def transaction_warehouse_refresh(spark: SparkSession, folder: str, run_id: str
 
     Committed stages are skipped on restart with the same ``run_id``.
     """
-    st = Stages(spark, job_folder(spark, "transaction_warehouse", run_id or run_key(folder)))
+    st = Stages(spark, job_folder(spark, "transaction_warehouse", run_id or run_key(spark, folder, INPUTS)))
     counts: list[tuple[str, int]] = []
 
     def stage(name, build, fmt="parquet"):

@@ -15,6 +15,17 @@ from pyspark.sql import types as T
 from sabana.session import configure
 
 
+#: CSV that gives every text back as it was: padding, quotes and line breaks stay, null and empty differ.
+CSV_TEXT = {
+    "header": True,
+    "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``.
 
@@ -69,18 +80,12 @@ def read_raw_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """CSV with a header, read with declared column types."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**CSV_TEXT | {"sep": sep, "emptyValue": "", "multiLine": True}).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """CSV part files with one header line each; nulls as empty fields."""
-    df.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    """CSV part files with one header line each; nulls as empty fields, text as it is."""
+    df.write.mode(mode).options(**CSV_TEXT).csv(path)
     return path
 
 
@@ -147,7 +152,7 @@ class Stages:
         attempt = f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if fmt == "csv":
-            writer.option("header", True).csv(attempt)
+            writer.options(**CSV_TEXT).csv(attempt)
         elif fmt == "json":
             writer.json(attempt)
         else:
@@ -164,7 +169,7 @@ class Stages:
         if fmt == "json":
             return self.spark.read.json(path)
         if fmt == "csv":
-            return self.spark.read.option("header", True).csv(path)
+            return self.spark.read.options(**CSV_TEXT | {"emptyValue": "", "multiLine": True}).csv(path)
         return self.spark.read.parquet(path)
 
     def run(self, name: str, build, fmt: str = "parquet") -> DataFrame:

@@ -80,13 +80,13 @@ def test_stream_equals_batch(spark, tmp_path):
     source = spark.readStream.schema(tx.schema).parquet(str(src_dir))
     lk = {"shoppers": sh, "products": pr, "country_region": rg, "fx_rates": fx}
     for _ in range(2):
-        q = S.start(spark, source, lk, str(tmp_path / "changes"), str(tmp_path / "progress"))
+        q = S.start(source, lk, str(tmp_path / "arrivals"), str(tmp_path / "progress"))
         q.awaitTermination()
-    ch = S.read_changes(spark, str(tmp_path / "changes"))
+    fact = S.current_fact(spark, str(tmp_path / "arrivals"))
     batch = X.transactions_fact(tx, sh, pr, rg, fx)
-    assert sorted(map(str, S.fact_from_changes(ch).collect())) == sorted(map(str, batch.collect()))
+    assert sorted(map(str, fact.collect())) == sorted(map(str, batch.collect()))
     bd = {tuple(r)[:4]: (round(r.total_usd, 9), r.n) for r in X.transactions_daily(batch).collect()}
-    sd = {tuple(r)[:4]: (round(r.total_usd, 9), r.n) for r in S.daily_from_changes(ch).collect()}
+    sd = {tuple(r)[:4]: (round(r.total_usd, 9), r.n) for r in X.transactions_daily(fact).collect()}
     assert bd == sd
 
 

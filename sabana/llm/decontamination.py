@@ -61,7 +61,7 @@ class Items:
         order = np.lexsort((self.seeds, frequency, self.item))
         sizes = np.bincount(self.item, minlength=len(self.words))
         rank = np.empty(len(order), int)
-        rank[order] = np.arange(len(order)) - np.repeat(np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         kept = rank < (sizes[self.item] + 1) // 2
         return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
 
@@ -87,7 +87,7 @@ class Finder:
             first = np.searchsorted(self.items.seeds, runs[places])
             count = np.searchsorted(self.items.seeds, runs[places], side="right") - first
             at.append(np.repeat(places, count))
-            number.append(np.repeat(first - np.r_[0, np.cumsum(count)[:-1]] if len(count) else first, count) + np.arange(count.sum()))
+            number.append(np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum()))
         return np.concatenate(at), np.concatenate(number)
 
     def candidates(self, words: np.ndarray) -> list[tuple[int, int, int]]:

@@ -82,7 +82,7 @@ def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
 def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 2.0, seed: int = 7) -> Model:
     """Fit vectors and softmax layer; without both classes the score is the share of class 1."""
     positive = float(labels.mean()) if len(labels) else 0.5
-    if not 0 < positive < 1:
+    if not len(labels) or not 0 < positive < 1:
         return Model(np.zeros(BUCKETS, np.float32), float(np.clip(20 * positive - 10, -10, 10)))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)

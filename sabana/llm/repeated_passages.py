@@ -126,7 +126,9 @@ def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
 
     def seen_before(group: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, same in group.sort_values(["anchor", "id", "place"]).groupby("anchor", sort=False):
+        # A repeated row gives the same passage again, at the same place.
+        group = group.drop_duplicates(["anchor", "id", "place"]).sort_values(["anchor", "id", "place"])
+        for _, same in group.groupby("anchor", sort=False):
             automaton = SuffixAutomaton()
             for doc, at, words in zip(same["id"], same["place"], same["words"], strict=True):
                 sequence = np.frombuffer(words, np.int64).tolist()

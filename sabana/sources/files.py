@@ -26,6 +26,16 @@ CSV_TEXT = {
 }
 
 
+#: Stands for a quoted empty field while reading, which Spark would take for a null.
+_EMPTY = "\x00"
+
+
+def _read_text(reader, path: str) -> DataFrame:
+    """CSV as ``CSV_TEXT`` writes it, with empty text told from null."""
+    df = reader.options(**CSV_TEXT | {"emptyValue": _EMPTY, "multiLine": True}).csv(path)
+    return df.select([F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in df.schema])
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``.
 
@@ -80,7 +90,7 @@ def read_raw_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """CSV with a header, read with declared column types."""
-    return spark.read.options(**CSV_TEXT | {"sep": sep, "emptyValue": "", "multiLine": True}).schema(schema).csv(path)
+    return _read_text(spark.read.option("sep", sep).schema(schema), path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -169,7 +179,7 @@ class Stages:
         if fmt == "json":
             return self.spark.read.json(path)
         if fmt == "csv":
-            return self.spark.read.options(**CSV_TEXT | {"emptyValue": "", "multiLine": True}).csv(path)
+            return _read_text(self.spark.read, path)
         return self.spark.read.parquet(path)
 
     def run(self, name: str, build, fmt: str = "parquet") -> DataFrame:

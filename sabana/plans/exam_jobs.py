@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from sabana.operators.quality import Rule, gate, validate
 from sabana.operators.warehouse import require_integrity
 from sabana.plans import exam_audits as A
+from sabana.plans import exam_periods as Q
 from sabana.plans import exam_reports as R
 from sabana.plans import exams as E
 from sabana.plans import pages as P
@@ -318,6 +319,16 @@ def exam_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return E.star_constraints(_wh(spark, folder).star)
 
 
+def append_exam_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a new stored star period by period; returns its municipalities."""
+    curated = _wh(spark, folder).curated
+    db = stored_database(spark, "sabana_exam_periods")
+    Q.create_period_star(curated, db)
+    for (period,) in curated.select("periodo").distinct().orderBy("periodo").collect():
+        Q.append_period(curated, period, db)
+    return Q.municipalities_by_first_period(spark, db)
+
+
 def rate_by_hdi(spark: SparkSession, folder: str) -> DataFrame:
     return R.rate_by_hdi(_wh(spark, folder).star)
 
@@ -350,6 +361,18 @@ def subject_means(spark: SparkSession, folder: str) -> DataFrame:
     return R.subject_means(_wh(spark, folder).star)
 
 
+def exam_results_by_period_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return R.department_progress(_wh(spark, folder).star)
+
+
+def school_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return R.school_ranking(_wh(spark, folder).raw)
+
+
+def score_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return R.score_drivers(_wh(spark, folder).typed)
+
+
 def municipality_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return R.municipality_extremes(_wh(spark, folder).prepared)
 

@@ -7,15 +7,15 @@ partition instead of every fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sabana.functions.numbers import to_int_half_even
 from sabana.functions.text import place_key
-from sabana.operators.aggregate import mark_extremes, rate_per, ratio_rounded
+from sabana.operators.aggregate import mark_extremes, mean_rounded, rate_per, ratio_rounded
 from sabana.operators.joins import sized_broadcast
 from sabana.operators.profile import box_stats, histogram_long, kde_long
-from sabana.plans.exams import SCORES
+from sabana.plans.exams import SCORES, TYPED_COLUMNS
 
 HIGH_SCORE = 300
 
@@ -219,3 +219,88 @@ def approx_score_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "departamento", F.posexplode("q").alias("i", "value"), "n"
     ).select("departamento", F.round((F.col("i") + 1) / 10.0, 1).alias("p"), F.col("value").cast("double").alias("value"), "n")
 
+
+def department_progress(star: dict[str, DataFrame], before: int = 20241, after: int = 20242) -> DataFrame:
+    """Change of each department's mean global score between two exam periods.
+
+    The change is taken from the unrounded means and rounded once.
+    """
+    per = star["fact_exam"].groupBy("id_departamento", "id_fecha").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("punt_global").alias("known"), F.sum(F.col("punt_global").cast("long")).alias("total")
+    )
+    per = per.join(sized_broadcast(star["dim_fecha"].where(F.col("periodo").isin(before, after))), "id_fecha")
+    names = star["dim_departamento"].select("id_departamento", F.col("estu_depto_reside").alias("nombre_departamento"))
+    sums = []
+    for period in (before, after):
+        here = F.col("periodo") == period
+        for c in ("rows", "known", "total"):
+            sums.append(F.coalesce(F.sum(F.when(here, F.col(c))), F.lit(0)).cast("decimal(18,0)").alias(f"{c}_{period}"))
+    g = per.join(sized_broadcast(names), "id_departamento").groupBy("nombre_departamento").agg(*sums)
+    k0, k1, t0, t1 = (F.col(f"{c}_{p}") for c in ("known", "total") for p in (before, after))
+    return g.select(
+        "nombre_departamento",
+        *[F.col(f"rows_{p}").cast("long").alias(f"estudiantes_{p}") for p in (before, after)],
+        *[_ratio(f"total_{p}", f"known_{p}", 2).alias(f"promedio_{p}") for p in (before, after)],
+        # Adding 0 turns a rounded -0 into 0.
+        (ratio_rounded(t1 * k0 - t0 * k1, k0 * k1, 2) + F.lit(0.0)).alias("cambio"),
+    ).orderBy(F.desc_nulls_last("cambio"), F.asc("nombre_departamento"))
+
+
+def school_ranking(raw: DataFrame) -> DataFrame:
+    """Mean global score of every school and its place in its department.
+
+    Copies of a sitting count once.  A school's name and department are the
+    ones written most often in its sittings; equal means share a place.
+    """
+    sittings = raw.where(F.col("cole_cod_dane_establecimiento").isNotNull()).select(
+        "estu_consecutivo", "cole_cod_dane_establecimiento", "cole_nombre_establecimiento", "cole_depto_ubicacion", "punt_global"
+    ).dropDuplicates(["estu_consecutivo"])
+    score = to_int_half_even(F.col("punt_global"))
+    schools = sittings.groupBy("cole_cod_dane_establecimiento").agg(
+        F.mode("cole_nombre_establecimiento", True).alias("nombre"),
+        F.mode(place_key(F.col("cole_depto_ubicacion")), True).alias("departamento"),
+        F.count(score).alias("estudiantes"),
+        mean_rounded(score, 2).alias("promedio"),
+    ).where(F.col("estudiantes") > 0)
+    place = F.rank().over(Window.partitionBy("departamento").orderBy(F.desc("promedio")))
+    return schools.withColumn("puesto", F.when(F.col("departamento").isNotNull(), place))
+
+
+DRIVER_SCORES = ["percentil_global", "punt_matematicas", "punt_lectura_critica", "punt_sociales_ciudadanas", "punt_c_naturales", "punt_ingles"]
+DRIVER_FACTORS = [
+    c for c in TYPED_COLUMNS
+    if c.startswith(("cole_", "fami_", "estu_dedicacion", "estu_nse_")) and c not in ("cole_depto_ubicacion", "cole_mcpio_ubicacion")
+    or c in ("estu_genero", "estu_horassemanatrabaja")
+]
+
+
+def score_drivers(typed: DataFrame) -> DataFrame:
+    """Share of each score's variation that each school, household and habit attribute explains.
+
+    This is the between-level part of the sum of squares (eta squared).  Rows
+    are reduced to counts, sums and sums of squares per level before any
+    shuffle; the rest works on one row per level.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in DRIVER_FACTORS]))
+    long = typed.select(pairs.alias("p"), *DRIVER_SCORES).select("p.*", *DRIVER_SCORES).where(F.col("level").isNotNull())
+    sums = []
+    for s in DRIVER_SCORES:
+        v = F.col(s).cast("long")
+        sums.append(F.struct(F.lit(s).alias("score"), F.count(v).alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("q")).alias(s))
+    levels = long.groupBy("factor", "level").agg(*sums)
+    levels = levels.select("factor", F.explode(F.array(*DRIVER_SCORES)).alias("m")).select("factor", "m.*").where(F.col("n") > 0)
+    whole = Window.partitionBy("score", "factor")
+    mean = F.sum("s").over(whole) / F.sum("n").over(whole)
+    levels = levels.withColumn("between", F.col("n") * F.pow(F.col("s") / F.col("n") - mean, F.lit(2.0)))
+    g = levels.groupBy("score", "factor").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("levels"), F.sum("between").alias("between"),
+        F.sum("s").cast("decimal(18,0)").alias("s"), F.sum("q").cast("decimal(18,0)").alias("q"),
+    )
+    # n times the whole sum of squares, exact in whole numbers.
+    spread = (F.col("n").cast("decimal(18,0)") * F.col("q") - F.col("s") * F.col("s")).cast("double")
+    explained = F.when(spread > 0, F.round(F.least(F.col("between") * F.col("n") / spread, F.lit(1.0)), 6))
+    every = typed.sparkSession.createDataFrame([(s, f) for s in DRIVER_SCORES for f in DRIVER_FACTORS], "score string, factor string")
+    out = every.join(g.select("score", "factor", "n", "levels", explained.alias("explained")), ["score", "factor"], "left")
+    out = out.na.fill(0, ["n", "levels"])
+    order = Window.partitionBy("score").orderBy(F.desc_nulls_last("explained"), F.asc("factor"))
+    return out.withColumn("position", F.row_number().over(order))

@@ -142,6 +142,10 @@ def listings_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return L.listings_by_country(_wh(spark, folder).snowflake)
 
 
+def listing_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return L.listing_price_gap(_wh(spark, folder).curated, load(spark, folder, "currency_rates"))
+
+
 def listing_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_duplicate_count(load(spark, folder, "car_listings"))
 

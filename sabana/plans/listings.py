@@ -5,7 +5,7 @@ and the listing reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sabana.functions.dates import date_parts, parse_date
@@ -177,3 +177,26 @@ def listings_by_country(sf: dict[str, DataFrame]) -> DataFrame:
     loc = sized_broadcast(sf["dim_location"].select("location_id", F.col("brand_country").alias("country")))
     g = sf["fact_listings"].join(loc, "location_id").groupBy("country").agg(F.count(F.lit(1)).alias("total"))
     return g.orderBy(F.desc("total"), F.asc_nulls_first("country"))
+
+
+def listing_price_gap(curated: DataFrame, rates: DataFrame) -> DataFrame:
+    """Used price against the matched new-car price per brand, greatest depreciation first.
+
+    Only listings with both prices known in dollars are compared.  A brand
+    without one, or with a mean new price of 0, has no ratio and no rank.
+    """
+    priced = enrich(curated, rates.select("currency", F.col("rate_to_usd").alias("rate")), "currency", name="currency_rates")
+    new_usd = F.col("price_clean") * F.col("rate")
+    both = F.col("price_usd").isNotNull() & new_usd.isNotNull()
+    brands = priced.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(both).alias("compared"),
+        F.avg(F.when(both, F.col("price_usd"))).alias("avg_used_usd"),
+        F.avg(F.when(both, new_usd)).alias("avg_new_usd"),
+    )
+    brands = brands.withColumn("used_to_new", F.when(F.col("avg_new_usd") != 0, F.col("avg_used_usd") / F.col("avg_new_usd")))
+    # One row per brand is left by now.
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("used_to_new"), F.asc("brand")))
+    return brands.withColumn("depreciation_rank", F.when(F.col("used_to_new").isNotNull(), place)).orderBy(
+        F.asc_nulls_last("depreciation_rank"), F.asc("brand")
+    )

@@ -93,6 +93,15 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_active_customers(_wh(spark, folder).fact)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return X.customer_retention(_wh(spark, folder).fact)
+
+
+def sales_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return X.sales_after_refunds(w.fact, w.table("transactions"), w.table("currency_rates"))
+
+
 def ticket_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return X.ticket_by_category(_wh(spark, folder).fact)
 

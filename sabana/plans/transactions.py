@@ -5,7 +5,7 @@ and the profile reports over the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sabana.functions.dates import event_time_format, month_of, parse_event_time
@@ -112,6 +112,52 @@ def active_customers_by_region(fact: DataFrame) -> DataFrame:
     return g.orderBy(F.desc("clientes"), F.asc("region"))
 
 
+def _month_number(month):
+    return F.substring_index(month, "-", 1).cast("int") * 12 + F.substring_index(month, "-", -1).cast("int")
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Share of each month's new customers who are active again in each later month.
+
+    A customer is new in the month of its earliest row.  Customers are reduced
+    to their set of months in one shuffle, so a very active one costs no more
+    than another.
+    """
+    per_customer = fact.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    active = per_customer.select("cohort_month", F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+    # Every member is active in the cohort's own month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", (_month_number(F.col("month")) - _month_number(F.col("cohort_month"))).alias("months_since"),
+        size.alias("cohort_size"), "customers", (F.col("customers") / size).alias("retention"),
+    )
+
+
+def sales_after_refunds(fact: DataFrame, tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sales, refunds and net dollars per month of sale and category.
+
+    A sale counts as refunded when any row sent for its id says so, also one
+    that came later and is not in the fact table.  ``rates`` gives dollars per
+    currency; an unknown amount or rate adds 0.
+    """
+    refund_words = [word for word, status in STATUS.items() if status == "refunded"]
+    refunded = tx.where(F.col("status").isin(refund_words)).select("txn_id").distinct().withColumn("refunded", F.lit(True))
+    sales = fact.where(F.col("status").isin("paid", "refunded")).select("txn_id", "month", "category", "currency", "amount")
+    sales = sales.join(refunded, "txn_id", "left")
+    sales = enrich(sales, rates.select("currency", F.col("rate_to_usd").alias("rate")), "currency", name="currency_rates")
+    usd = F.coalesce(F.col("amount") * F.col("rate"), F.lit(0.0))
+    is_refund = F.col("refunded").isNotNull()
+    totals = sales.groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(is_refund).alias("refunds"),
+        F.sum(usd).alias("sales_usd"),
+        F.sum(F.when(is_refund, usd).otherwise(0.0)).alias("refunded_usd"),
+        F.sum(F.when(is_refund, 0.0).otherwise(usd)).alias("net_usd"),
+    )
+    return totals.withColumn("refund_rate", F.col("refunds") / F.col("sales"))
+
+
 def ticket_by_category(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count("amount_usd").alias("count"), F.avg("amount_usd").alias("mean"), F.stddev_samp("amount_usd").alias("std"),

@@ -58,6 +58,18 @@ def place(digest: np.ndarray | int, start: np.ndarray, windows: np.ndarray) -> n
     return (np.int64(digest) << np.int64(40)) | (start.astype(np.int64) << 8) | windows.astype(np.int64)
 
 
+def packed(words: np.ndarray) -> bytes:
+    """The upper 48 bits of each word hash, enough to tell the words of neighbouring texts apart."""
+    return np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The word hashes that ``packed`` kept, with zeros below."""
+    words = np.zeros((len(data) // 6, 8), np.uint8)
+    words[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return words.view(np.int64).ravel()
+
+
 def _start(column: str = "place") -> Column:
     return F.shiftright(column, 8).bitwiseAND(F.lit(0xFFFFFFFF))
 
@@ -118,7 +130,7 @@ def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
                         first = passage["place"] & ~0xFF
                         out += [(int(singles[at + k]), doc, first + (k << 8) + 1, None) for k in range(n)]
                     else:
-                        out.append((passage["anchor"], doc, passage["place"], words[at : at + n + WINDOW - 1].tobytes()))
+                        out.append((passage["anchor"], doc, passage["place"], packed(words[at : at + n + WINDOW - 1])))
             yield pd.DataFrame(out, columns=["anchor", "id", "place", "words"])
 
     passages = docs.join(by_document, ["id", "digest"]).select("id", "text", "wanted").mapInPandas(cut, "anchor long, id long, place long, words binary")
@@ -131,7 +143,7 @@ def _compared(docs: DataFrame, compare: DataFrame) -> DataFrame:
         for _, same in group.groupby("anchor", sort=False):
             automaton = SuffixAutomaton()
             for doc, at, words in zip(same["id"], same["place"], same["words"], strict=True):
-                sequence = np.frombuffer(words, np.int64).tolist()
+                sequence = unpacked(words).tolist()
                 known = automaton.matches(sequence)
                 out += [(doc, (at & ~0xFF) + (k << 8) + 1) for k, length in enumerate(known[WINDOW - 1 :]) if length >= WINDOW]
                 automaton.add(sequence)

@@ -1,13 +1,15 @@
 """Benchmark items that leaked into training documents.
 
-Short word sequences that are rare in the corpus serve as seeds: a document
-that holds one of an item's seeds may hold the item.  The words around the seed
-are then aligned with the item (Smith-Waterman), so that copies with words
+Pairs of neighbouring words serve as seeds.  An alignment that scores high
+enough must keep a certain number of an item's pairs, however its edits are
+spread, so a stretch of a document that holds fewer cannot be a copy.  The other
+stretches are aligned with the item (Smith-Waterman), so that copies with words
 changed, added or left out still score high and chance hits score low.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,9 +21,6 @@ from pyspark.sql import functions as F
 from sabana.llm.common import read, whole_text
 from sabana.llm.words import plain_word_hashes, run_hashes
 
-#: Words in a seed.
-SEED = 3
-
 #: Score of a word that matches, of one that differs, and of one without a partner.
 MATCH, DIFFER, GAP = 2, -1, -1
 
@@ -35,38 +34,58 @@ BLOCK_CHARS = 20_000_000
 ALIGNED = 256
 
 
+def seeds_needed(size: int, threshold: float) -> tuple[int, int]:
+    """(words in a seed, seeds kept): what any alignment of an item of ``size`` words has if it reaches ``threshold``.
+
+    With ``m`` words matched and ``e`` edits the score is ``2m - e``, and the
+    matched words stand in at most ``e + 1`` runs, which hold ``m - e - 1``
+    pairs or more.  As ``m`` is at most ``size``, a score of ``2 * threshold *
+    size`` leaves ``(2 * threshold - 1) * size - 1`` pairs.  Where that is none,
+    single words are the seeds, of which ``threshold * size`` must match.
+    """
+    pairs = math.ceil((2 * threshold - 1) * size - 1 - 1e-9)
+    return (2, pairs) if pairs > 0 else (1, max(1, math.ceil(threshold * size - 1e-9)))
+
+
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items as word hashes, with their seeds sorted by hash."""
+    """A block of benchmark items as word hashes, with their seeds sorted by hash.
+
+    ``needed`` is the number of an item's seeds that a copy has at least, and
+    ``slack`` the number of words that a copy may have more than the item.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
+    sizes: np.ndarray
+    needed: np.ndarray
+    slack: np.ndarray
+    lengths: list[int]
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]]) -> Items:
+    def of(cls, rows: list[tuple[int, str]], threshold: float = THRESHOLD) -> Items:
         words = [plain_word_hashes(text) for _, text in rows]
-        # Items shorter than a seed get one for all their words.
-        runs = [run_hashes(w, min(SEED, len(w))) if len(w) else np.zeros(0, np.uint64) for w in words]
+        sizes = np.array([len(w) for w in words], int)
+        rules = [seeds_needed(len(w), threshold) for w in words]
+        runs = [run_hashes(w, length) for w, (length, _) in zip(words, rules, strict=True)]
         seeds = np.concatenate([np.zeros(0, np.uint64), *runs])
         item = np.repeat(np.arange(len(rows)), [len(r) for r in runs])
-        place = np.concatenate([np.zeros(0, int), *[np.arange(len(r)) for r in runs]])
-        order = np.argsort(seeds, kind="stable")
-        return cls(np.array([i for i, _ in rows]), words, seeds[order], item[order], place[order].astype(int))
-
-    def rare(self, frequency: np.ndarray) -> Items:
-        """Only the rarer half of each item's seeds, by the documents that hold them."""
-        order = np.lexsort((self.seeds, frequency, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.words))
+        place = np.concatenate([np.zeros(0, int), *[np.arange(len(r)) for r in runs]]).astype(int)
+        needed = np.array([n for _, n in rules], int)
+        # Half of the needed seeds can be spared: those that most items have, as they hit most often.
+        _, number, count = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.lexsort((place, -count[number], item))
         rank = np.empty(len(order), int)
-        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = rank < (sizes[self.item] + 1) // 2
-        return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
-
-    def seed_lengths(self) -> list[int]:
-        return sorted({min(SEED, len(w)) for w in self.words if len(w)})
+        held = np.array([len(r) for r in runs], int)
+        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
+        spared = needed // 2
+        kept = np.flatnonzero(rank >= spared[item])
+        kept = kept[np.argsort(seeds[kept], kind="stable")]
+        slack = np.ceil(2 * (1 - threshold) * sizes).astype(int)
+        return cls(np.array([i for i, _ in rows]), words, sizes, needed - spared, slack, sorted({length for w, (length, _) in zip(words, rules, strict=True) if len(w)}), seeds[kept], item[kept], place[kept])
 
 
 class Finder:
@@ -74,14 +93,13 @@ class Finder:
 
     def __init__(self, items: Items):
         self.items = items
-        self.lengths = items.seed_lengths()
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[items.seeds >> np.uint64(44)] = True
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position in the document, number of the seed) of every seed found."""
         at, number = [np.zeros(0, int)], [np.zeros(0, int)]
-        for length in self.lengths:
+        for length in self.items.lengths:
             runs = run_hashes(words, length)
             places = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
             first = np.searchsorted(self.items.seeds, runs[places])
@@ -97,9 +115,16 @@ class Finder:
         if not len(at):
             return found
         item = self.items.item[number]
-        size = np.array([len(w) for w in self.items.words])[item]
-        start = np.maximum(0, at - self.items.place[number] - size // 4 - 1)
-        end = np.minimum(len(words), start + size + 2 * (size // 4 + 1))
+        order = np.lexsort((at, item))
+        at, item, place = at[order], item[order], self.items.place[number[order]]
+        # A copy starts with a hit that is followed by enough others of its item, no further away than a copy is long.
+        last = np.arange(len(at)) + self.items.needed[item] - 1
+        full = np.minimum(last, len(at) - 1)
+        near = (last < len(at)) & (item[full] == item) & (at[full] - at <= self.items.sizes[item] + self.items.slack[item])
+        at, item, place = at[near], item[near], place[near]
+        slack = self.items.slack[item]
+        start = np.maximum(0, at - place - slack)
+        end = np.minimum(len(words), at - place + self.items.sizes[item] + slack)
         for i, s, e in sorted(zip(item.tolist(), start.tolist(), end.tolist(), strict=True)):
             if found and found[-1][0] == i and s <= found[-1][2] - len(self.items.words[i]) // 2:
                 found[-1] = (i, found[-1][1], max(e, found[-1][2]))
@@ -129,23 +154,6 @@ def align(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return best / (MATCH * np.array([len(a) for a, _ in pairs]))
 
 
-def seed_frequencies(docs: DataFrame, items: Items) -> np.ndarray:
-    """In how many documents each seed occurs, over all documents."""
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder, total = Finder(items), np.zeros(len(items.seeds), int)
-        for part in batches:
-            for text in part["text"]:
-                total[np.unique(finder.hits(plain_word_hashes(text))[1])] += 1
-        seeds = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": seeds, "n": total[seeds]})
-
-    out = np.zeros(len(items.seeds), int)
-    for row in docs.select(whole_text("text").alias("text")).mapInPandas(counts, "seed long, n long").groupBy("seed").sum("n").collect():
-        out[row[0]] = row[1]
-    return out
-
-
 def _leaks_of_block(docs: DataFrame, items: Items, threshold: float) -> DataFrame:
     def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = Finder(items)
@@ -177,8 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
     out = None
     for block in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = Items.of(sorted((r[0], r[1]) for r in rows))
-        part = _leaks_of_block(docs, items.rare(seed_frequencies(docs, items)), threshold)
+        part = _leaks_of_block(docs, Items.of(sorted((r[0], r[1]) for r in rows), threshold), threshold)
         out = part if out is None else out.unionByName(part)
     return out.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 

@@ -130,6 +130,21 @@ def test_leaks_are_found_when_edited(spark, docs, nothing):
     assert decontamination.find_leaks(corpus, tests.where("false")).count() == 0
 
 
+def test_leaks_are_found_however_the_edits_are_spread(spark):
+    items = {size: [f"w{size}x{k}" for k in range(size)] for size in (4, 12, 30, 59)}
+    edits = {
+        "exact": lambda k, w: w,
+        "fourth": lambda k, w: "changed" if k % 4 == 3 else w,
+        "fifth": lambda k, w: "changed" if k % 5 == 4 else w,
+        "added": lambda k, w: f"{w} added" if k % 2 else w,
+    }
+    # The copies with changed words are made up for the test.
+    rows = [(size * 10 + n, f"{prose(80)} {' '.join(edit(k, w) for k, w in enumerate(words))} {prose(80)}") for size, words in items.items() for n, edit in enumerate(edits.values())]
+    tests = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), tests)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(size * 10 + n, size) for size in items for n in range(len(edits))]
+
+
 def test_surrogates(docs):
     text = "Card 4111 1111 1111 1111, ann.lee@example.com, 10.0.0.1, +1 (212) 555-0100, Mr John Smith; again ann.lee@example.com. Version 3.1.2 of 2020."
     new, n = pii.replace_entities(text, "k")

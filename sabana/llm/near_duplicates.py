@@ -4,7 +4,9 @@ A sketch takes the few smallest of a text's five-word runs under a random hash
 and keeps them in text order, so two texts share a sketch with a likelihood that
 follows their edit similarity.  Documents that share a sketch are compared with
 one of them, the one that shares most sketches with others, and linked if an
-alignment confirms that they are alike.  Linked documents form a class.
+alignment confirms that they are alike.  Where this leaves documents with a
+common sketch apart, those that share one of their rarest shingles are compared
+too, which no two near duplicates lack.  Linked documents form a class.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sabana.llm.common import cut_lineage, read, whole_text
@@ -109,13 +111,8 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g"))
 
 
-def candidate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """a, b: each document with two of those that share a sketch with it.
-
-    These are the one that shares most sketches with others, which tends to be
-    the text that the others were made from, and the one with the smallest id.
-    A group of any size so costs in proportion to its members.
-    """
+def shared_sketches(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """doc_id, key, size: the sketches that ``size`` documents have in common, more than one."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
@@ -124,7 +121,16 @@ def candidate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     sketched = docs.mapInPandas(rows, "doc_id long, key long").join(nodes, "doc_id", "left_semi")
     shared = sketched.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    sharing = cut_lineage(sketched.join(shared, "key"))
+    return cut_lineage(sketched.join(shared, "key"))
+
+
+def candidate_links(sharing: DataFrame) -> DataFrame:
+    """a, b: each document with two of those that share a sketch with it.
+
+    These are the one that shares most sketches with others, which tends to be
+    the text that the others were made from, and the one with the smallest id.
+    A group of any size so costs in proportion to its members.
+    """
     standing = sharing.groupBy("doc_id").agg(F.sum("size").alias("standing"))
     by_key = sharing.join(standing, "doc_id").groupBy("key")
     best = by_key.agg(F.max_by("doc_id", F.struct("standing", "doc_id")).alias("best"), F.min("doc_id").alias("least"))
@@ -132,6 +138,53 @@ def candidate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def apart(sharing: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, label: the documents of every sketch whose documents are not all in one class."""
+    placed = sharing.join(labels, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return placed.join(mixed, "key", "left_semi").select("doc_id", "label").distinct()
+
+
+def rare_shingles(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """doc_id, label, size, shingle, place: the rarest of each member's ``size`` shingles, in order from ``place`` 1.
+
+    There are as many as a text can miss in a near duplicate, and one more.
+    Those that no other member has are left out.
+    """
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            for row, doc_id, label, text in part[["row", "doc_id", "label", "text"]].itertuples(index=False):
+                found = np.unique(shingles(text_word_hashes(text))).view(np.int64)
+                yield pd.DataFrame({"row": row, "doc_id": doc_id, "label": label, "size": len(found), "shingle": found})
+
+    texts = docs.join(members, "doc_id").withColumn("row", F.monotonically_increasing_id())
+    every = cut_lineage(texts.mapInPandas(rows, "row long, doc_id long, label long, size long, shingle long"))
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    rarest = Window.partitionBy("row").orderBy(F.coalesce("held", F.lit(1)), "shingle")
+    ranked = every.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
+    kept = F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    return ranked.where(kept & F.col("held").isNotNull()).select("doc_id", "label", "size", "shingle", "place")
+
+
+def remaining_links(rare: DataFrame, least: float) -> DataFrame:
+    """a, b: the pairs of different classes that may be near duplicates, by their rarest shingles.
+
+    Two texts with ``n`` shingles in common share one of the first ``size - n +
+    1`` of each, in any order that holds for all texts.  Within a class nothing
+    is paired: of each shingle's documents, those outside its largest class
+    meet the others.
+    """
+    classes = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = classes.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    mixed = cut_lineage(rare.join(largest.drop("classes"), "shingle"))
+    needed = F.ceil((F.col("x.size") + F.col("y.size")) * (least / (1 + least)) - 1e-9)
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+    early = (F.col("x.place") <= F.col("x.size") - needed + 1) & (F.col("y.place") <= F.col("y.size") - needed + 1)
+    pairs = mixed.where("label != largest").alias("x").join(mixed.alias("y"), meet & early)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def confirmed_links(docs: DataFrame, links: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Those of the links (a, b) whose texts are near duplicates."""
 
@@ -161,8 +214,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("node"))
     members = cut_lineage(keyed.join(first, "key").select("doc_id", "node"))
     nodes = members.select(F.col("node").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    links = cut_lineage(confirmed_links(docs, candidate_links(docs, nodes), least))
+    sharing = shared_sketches(docs, nodes)
+    links = cut_lineage(confirmed_links(docs, candidate_links(sharing), least))
     labels = components(links)
+    rare = rare_shingles(docs, apart(sharing, labels), least)
+    more = cut_lineage(confirmed_links(docs, remaining_links(rare, least), least))
+    if not more.isEmpty():
+        labels = components(links.union(more))
     classed = members.join(labels, "node", "left")
     return classed.select("doc_id", F.coalesce("label", "node").alias("class_id"))
 

@@ -119,6 +119,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicates_among_texts_with_much_in_common(spark):
+    common, rows = prose(870), []
+    for pair in range(0, 120, 2):
+        # Alike by 0.83 within a pair and by 0.76 across pairs.
+        own = " ".join(f"p{pair}x{k}" for k in range(43))
+        rows += [(i, f"{common} {own} {' '.join(f'd{i}x{k}' for k in range(87))}") for i in (pair, pair + 1)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_leaks_are_found_when_edited(spark, docs, nothing):
     item = prose(30).split()
     edited = item[:8] + ["other"] + item[9:20] + ["more", "words"] + item[20:]

@@ -51,8 +51,20 @@ def occurrences(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketch_keys(start: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """A hash of each row of ``picked``, in order, from its own start."""
+    key = start
+    for column in picked.T:
+        key = mix(key * np.uint64(31) + column)
+    return key
+
+
 def sketches(text: str) -> np.ndarray:
-    """One hash for each sketch of a whole text; none for a text without words."""
+    """A hash for each sketch of a whole text; none for a text without words.
+
+    A text with hardly more shingles than a sketch holds also gets sketches of
+    all but one of them, as a text that is a word shorter may have no others.
+    """
     runs = shingles(text_word_hashes(text))
     if not len(runs):
         return np.zeros(0, np.int64)
@@ -60,10 +72,11 @@ def sketches(text: str) -> np.ndarray:
     hashed = labelled * _FACTORS[:, None]
     picked = min(PICKED, len(runs))
     places = np.sort(np.argpartition(hashed, picked - 1, axis=1)[:, :picked], axis=1)
-    key = _FACTORS.copy()
-    for k in range(picked):
-        key = mix(key * np.uint64(31) + labelled[places[:, k]])
-    return key.view(np.int64)
+    keys = sketch_keys(_FACTORS, labelled[places])
+    if PICKED <= len(runs) <= PICKED + 1:
+        shorter = np.array([np.delete(labelled, k) for k in range(len(runs))])
+        keys = np.r_[keys, sketch_keys(np.repeat(_FACTORS[:1], len(runs)), shorter)]
+    return keys.view(np.int64)
 
 
 def common_share(a: np.ndarray, b: np.ndarray) -> float:

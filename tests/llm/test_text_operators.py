@@ -10,6 +10,7 @@ import pytest
 
 from sabana.llm import byte_bpe, decontamination, imatch, main_text, near_duplicates, pii, quality, repeated_passages, token_counts, token_files
 from sabana.llm.suffix_automaton import SuffixAutomaton
+from sabana.llm.words import text_word_hashes
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choice("aeioustrnl") for _ in range(RNG.randint(2, 7))) for _ in range(400)]
@@ -119,6 +120,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 9, 10])
+def test_short_texts_share_a_sketch_with_one_word_added(size):
+    for k in range(200):
+        words = [f"t{k}x{n}" for n in range(size + 1)]
+        for shorter in (words[1:], words[:-1]):
+            a, b = " ".join(shorter), " ".join(words)
+            assert near_duplicates.near_duplicate(text_word_hashes(a), text_word_hashes(b))
+            assert set(near_duplicates.sketches(a)) & set(near_duplicates.sketches(b))
+
+
 def test_near_duplicates_among_texts_with_much_in_common(spark):
     common, rows = prose(870), []
     for pair in range(0, 120, 2):

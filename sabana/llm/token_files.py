@@ -12,9 +12,12 @@ them and reads them on any store.
 
 from __future__ import annotations
 
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -38,8 +41,15 @@ FITTING = 0.95
 #: Documents are gathered into chunks of about this many ids.
 CHUNK_IDS = 1 << 16
 
-#: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Distinct words that a worker remembers before it forgets those that it no longer meets.
+REMEMBERED_WORDS = 300_000
+
+#: Between a letter and an ASCII sign other than the apostrophe the vocabulary always parts a word.
+LETTER_THEN_SIGN = re.compile(r"(?<=[^\W\d_İ])(?=[!-&(-/:-@\[-^`{-~])")
+
+#: How byte-level vocabularies spell each byte: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {b: 0x100 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 _HEADER = struct.Struct("<4sII")
 _MAGIC = b"PFR1"
@@ -120,8 +130,10 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
 class WordIds:
     """Packed ids of texts, through the tokenizers library.
 
-    The vocabulary never joins characters across white space, so a text's ids
-    are those of its words in order, and each distinct word is encoded once.
+    The vocabulary never joins characters across white space, nor a letter with
+    the sign after it, so a text's ids are those of its words in order, and
+    each distinct word is encoded once.  Plain words go straight to the BPE
+    model; the steps before it would leave them as they are.
     """
 
     def __init__(self, path: str):
@@ -129,15 +141,36 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word without white space."""
+        small = word.lower()
+        # Python alone writes a sigma at the end of a word in another way.
+        if small.isalpha() and (small.isascii() or "\u03a3" not in word and is_normalized("NFC", word)):
+            signs = small if small.isascii() else small.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return array("I", [token.id for token in self.model.tokenize(signs)]).tobytes()
+        parts = LETTER_THEN_SIGN.split(word)
+        if len(parts) > 1:
+            return b"".join(map(self.remember, parts))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def remember(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.older.get(word)
+            self.known[word] = ids = self.encode_word(word) if ids is None else ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        missing = list(set().union(*split).difference(self.known))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            # Words in use come back from the older memory; rare ones go with it.
+            self.known, self.older = {}, self.known
+        for word in set().union(*split).difference(self.known):
+            self.remember(word)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

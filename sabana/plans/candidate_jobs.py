@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sabana.plans import candidates as C
-from sabana.plans.exam_jobs import stored_database
 from sabana.session import job_folder
 from sabana.sources.files import load, replace_table, write_json
+from sabana.sources.stores import InputFrames, stored_database
+
+
+class HiringFrames(InputFrames):
+    """Shared frames of the candidate jobs for one input folder."""
+
+    TABLES = ("candidates",)
 
-_CACHE: dict = {}
+    @cached_property
+    def curated(self) -> DataFrame:
+        return C.curate_candidates(self.table("candidates")).persist()
 
 
 def _curated(spark: SparkSession, folder: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _CACHE:
-        _CACHE[key] = C.curate_candidates(load(spark, folder, "candidates")).persist()
-    return _CACHE[key]
+    return HiringFrames.of(spark, folder).curated
 
 
 def curate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Curated candidates; the stored table is truncated and reloaded and a report written."""
     raw = load(spark, folder, "candidates")
     cur = _curated(spark, folder)
-    db = stored_database(spark, "sabana_hiring")
+    db = stored_database(spark, "hiring", folder)
     replace_table(cur, f"{db}.candidates")
     write_json(C.curation_report(raw, cur).coalesce(1), f"{job_folder(spark, 'candidate_curation')}/report")
     return spark.table(f"{db}.candidates")
@@ -32,12 +39,10 @@ def curate_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_store_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the stored curated table into a second store and compare counts."""
-    db = stored_database(spark, "sabana_hiring")
-    src_name = f"{db}.candidates"
-    if not spark.catalog.tableExists(src_name):
-        replace_table(_curated(spark, folder), src_name)
-    src = spark.table(src_name)
-    db2 = stored_database(spark, "sabana_hiring_copy")
+    db = stored_database(spark, "hiring", folder)
+    replace_table(_curated(spark, folder), f"{db}.candidates")
+    src = spark.table(f"{db}.candidates")
+    db2 = stored_database(spark, "hiring_copy", folder)
     replace_table(src, f"{db2}.candidates")
     tgt = spark.table(f"{db2}.candidates")
     a = src.agg(F.count(F.lit(1)).alias("rows_source"))
@@ -100,14 +105,14 @@ def candidate_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Every table is fully replaced, so a rerun gives the same tables.
     """
     raw = load(spark, folder, "candidates")
-    db = stored_database(spark, "sabana_hiring")
+    db = stored_database(spark, "hiring", folder)
     replace_table(raw, f"{db}.candidates_raw")
     counts = [("raw", spark.table(f"{db}.candidates_raw").count())]
     cur = C.curate_candidates(spark.table(f"{db}.candidates_raw"))
     replace_table(cur, f"{db}.candidates")
     stored = spark.table(f"{db}.candidates")
     counts.append(("curate_candidates", stored.count()))
-    db2 = stored_database(spark, "sabana_hiring_copy")
+    db2 = stored_database(spark, "hiring_copy", folder)
     replace_table(stored, f"{db2}.candidates")
     counts.append(("candidate_store_copy", spark.table(f"{db2}.candidates").count()))
     for name, fn in REPORTS.items():

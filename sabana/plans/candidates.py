@@ -16,7 +16,7 @@ from sabana.operators.profile import correlation, describe
 TEXT_COLUMNS = ["first_name", "last_name", "country", "technology"]
 DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd"]
 # Country spellings unified to USA after cleaning.
-USA_ALIASES = {"United States Of America": "USA", "United States Minor Outlying Islands": "USA"}
+USA_ALIASES = {"Usa": "USA", "United States Of America": "USA", "United States Minor Outlying Islands": "USA"}
 HIRE_THRESHOLD = 7
 FOCUS_COUNTRIES = ["USA", "Brazil", "Colombia", "Ecuador"]
 # Spellings counted for each canonical country, matched as whole words, case-insensitive.

@@ -10,7 +10,6 @@ loss of executors.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from sabana.plans import exams as E
 from sabana.plans import pages as P
 from sabana.session import job_folder, shared_root
 from sabana.sources.files import Stages, load, read_csv, replace_table, write_csv, write_json
+from sabana.sources.stores import InputFrames, run_key, stored_database, stored_table
 
 EXAM_RULES = [
     Rule("not_null_punt_global", "not_null", "punt_global", critical=True),
@@ -38,44 +38,18 @@ EXAM_RULES = [
     Rule("rule_global_ge_math", "pair_ge", "punt_global", other="punt_matematicas"),
 ]
 
-_REGISTRY: dict[tuple[str, str], "ExamWarehouse"] = {}
-
-
-def run_key(spark: SparkSession, folder: str, tables: list[str]) -> str:
-    """A run id for the present state of some input tables.
-
-    It follows the names, sizes and times of their files: a restarted run
-    resumes, and changed input starts a new one.
-    """
-    state = [folder.rstrip("/")]
-    for name in tables:
-        files = load(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        state += sorted(str(tuple(row)) for row in files.collect())
-    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
-
-
-class ExamWarehouse:
+class ExamWarehouse(InputFrames):
     """Shared frames of the exam warehouse for one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, seed: int = 1):
-        self.spark = spark
-        self.folder = folder
-        self.seed = seed
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "ExamWarehouse":
-        key = (spark.sparkContext.applicationId, folder)
-        if key not in _REGISTRY:
-            _REGISTRY[key] = cls(spark, folder)
-        return _REGISTRY[key]
+    TABLES = ("exam_results", "web_pages")
 
     @cached_property
     def raw(self) -> DataFrame:
-        return load(self.spark, self.folder, "exam_results")
+        return self.table("exam_results")
 
     @cached_property
     def pages(self) -> DataFrame:
-        return load(self.spark, self.folder, "web_pages")
+        return self.table("web_pages")
 
     @cached_property
     def hdi(self) -> DataFrame:
@@ -100,7 +74,7 @@ class ExamWarehouse:
     @cached_property
     def prepared(self) -> DataFrame:
         shared_root(self.spark)
-        return E.prepare_exam_results(self.raw, self.seed, typed=self.typed).checkpoint(eager=True)
+        return E.prepare_exam_results(self.raw, typed=self.typed).checkpoint(eager=True)
 
     @cached_property
     def curated(self) -> DataFrame:
@@ -117,25 +91,11 @@ def _wh(spark: SparkSession, folder: str) -> ExamWarehouse:
     return ExamWarehouse.of(spark, folder)
 
 
-def stored_database(spark: SparkSession, name: str) -> str:
-    """A catalog database whose files live under the shared folder."""
-    location = f"{shared_root(spark)}/sabana/warehouse/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-    return name
-
-
-def stored_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """``df`` as a stored table that replaces an earlier one, read back."""
-    table = f"{stored_database(df.sparkSession, database)}.{name}"
-    replace_table(df, table)
-    return df.sparkSession.table(table)
-
-
 # ---------------------------------------------------------------- extraction
 
 
 def extract_department_hdi(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_table(_wh(spark, folder).hdi, "sabana_exam", "staging_hdi")
+    return stored_table(_wh(spark, folder).hdi, "exam", folder, "staging_hdi")
 
 
 def extract_poverty_chart_link(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,11 +103,11 @@ def extract_poverty_chart_link(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_department_poverty(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_table(_wh(spark, folder).poverty, "sabana_exam", "staging_poverty")
+    return stored_table(_wh(spark, folder).poverty, "exam", folder, "staging_poverty")
 
 
 def extract_municipality_population(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_table(_wh(spark, folder).population, "sabana_exam", "staging_population")
+    return stored_table(_wh(spark, folder).population, "exam", folder, "staging_population")
 
 
 # ---------------------------------------------------------------- preparation
@@ -160,7 +120,7 @@ def type_exam_results(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_exam_results(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared table, stored; a report tells how many rows and columns were removed."""
     w = _wh(spark, folder)
-    prepared = stored_table(w.prepared, "sabana_exam", "prepared")
+    prepared = stored_table(w.prepared, "exam", folder, "prepared")
     removed = [(w.raw.count() - prepared.count(), len(set(w.raw.columns) - set(prepared.columns)))]
     report = spark.createDataFrame(removed, "rows_removed long, columns_removed int")
     write_json(report.coalesce(1), f"{job_folder(spark, 'prepared_exams')}/report")
@@ -284,20 +244,26 @@ def exam_curated_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exam_store_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared table via CSV into a stored table; counts of both sides compared."""
+    """Prepared table via CSV into a stored table; counts of both sides compared.
+
+    Stops with an error if the copy has other contents.
+    """
     w = _wh(spark, folder)
     out = job_folder(spark, "prepared_copy")
     write_csv(w.prepared, f"{out}/prepared_csv")
     src = read_csv(spark, f"{out}/prepared_csv", T.StructType(w.prepared.schema.fields))
-    db = stored_database(spark, "sabana_exam")
+    db = stored_database(spark, "exam", folder)
     replace_table(src, f"{db}.prepared_exams")
     tgt = spark.table(f"{db}.prepared_exams")
     # Equal sums of row hashes besides equal counts: the same rows, in any order.
     content = F.sum(F.xxhash64(*src.columns).cast("decimal(38,0)"))
     a = w.prepared.agg(F.count(F.lit(1)).alias("rows_source"), content.alias("a"))
     b = tgt.agg(F.count(F.lit(1)).alias("rows_target"), content.alias("b"))
-    same = (F.col("rows_source") == F.col("rows_target")) & F.col("a").eqNullSafe(F.col("b"))
-    return a.crossJoin(b).select("rows_source", "rows_target", same.alias("equal"))
+    counts = a.crossJoin(b).first()
+    if counts["rows_source"] == counts["rows_target"] and counts["a"] != counts["b"]:
+        raise RuntimeError("the copy of the prepared exams has as many rows as the original, but other ones")
+    row = (counts["rows_source"], counts["rows_target"], counts["rows_source"] == counts["rows_target"])
+    return spark.createDataFrame([row], "rows_source long, rows_target long, equal boolean")
 
 
 # ---------------------------------------------------------------- star
@@ -308,7 +274,7 @@ def load_exam_star(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     star = w.star
     require_integrity(E.star_constraints(star))
-    db = stored_database(spark, "sabana_exam")
+    db = stored_database(spark, "exam", folder)
     for name in E.DIMENSIONS:
         replace_table(star[name], f"{db}.{name}")
     replace_table(star["fact_exam"], f"{db}.fact_exam")
@@ -322,7 +288,7 @@ def exam_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def append_exam_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Load a new stored star period by period; returns its municipalities."""
     curated = _wh(spark, folder).curated
-    db = stored_database(spark, "sabana_exam_periods")
+    db = stored_database(spark, "exam_periods", folder)
     Q.create_period_star(curated, db)
     for (period,) in curated.select("periodo").distinct().orderBy("periodo").collect():
         Q.append_period(curated, period, db)
@@ -422,7 +388,7 @@ def exam_warehouse_refresh(spark: SparkSession, folder: str, run_id: str | None
 
     def stage(name, build, fmt="parquet"):
         df = st.run(name, build, fmt)
-        counts.append((name, df.count()))
+        counts.append((name, st.rows(name)))
         return df
 
     hdi = stage("staging_hdi", lambda: P.extract_department_hdi(pages))
@@ -445,10 +411,9 @@ def exam_warehouse_refresh(spark: SparkSession, folder: str, run_id: str | None
     for name in list(E.DIMENSIONS) + ["fact_exam"]:
         star[name] = stage(name, lambda n=name: star_part(n))
     require_integrity(E.star_constraints(star))
-    for name, part in star.items():
-        if not st.done(f"stored_{name}"):
-            stored_table(part, "sabana_exam", name)
-            st.write(f"stored_{name}", spark.createDataFrame([(name,)], "table string"))
+    db = stored_database(spark, "exam", folder)
+    for name in star:
+        st.show_as(name, f"{db}.{name}")
     for name, fn in REPORTS.items():
         st.run(f"report_{name}", lambda f=fn: f(star))
     return spark.createDataFrame(counts, "stage string, rows long")

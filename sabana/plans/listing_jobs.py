@@ -11,34 +11,22 @@ from sabana.operators.quality import validate
 from sabana.operators.warehouse import require_integrity
 from sabana.plans import listings as L
 from sabana.plans import pages as P
-from sabana.plans.exam_jobs import stored_database
 from sabana.session import job_folder
 from sabana.sources.files import load, replace_table, write_json
+from sabana.sources.stores import InputFrames, stored_database
 
-_REGISTRY: dict = {}
-
-
-class ListingWarehouse:
+class ListingWarehouse(InputFrames):
     """Shared frames of the listing warehouse for one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "ListingWarehouse":
-        key = (spark.sparkContext.applicationId, folder)
-        if key not in _REGISTRY:
-            _REGISTRY[key] = cls(spark, folder)
-        return _REGISTRY[key]
+    TABLES = ("car_listings", "web_pages")
 
     @cached_property
     def raw(self) -> DataFrame:
-        return load(self.spark, self.folder, "car_listings")
+        return self.table("car_listings")
 
     @cached_property
     def pages(self) -> DataFrame:
-        return load(self.spark, self.folder, "web_pages")
+        return self.table("web_pages")
 
     @cached_property
     def brands(self) -> DataFrame:
@@ -112,7 +100,7 @@ def load_listings_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Brand before model, then location and date, and the fact last; keys checked first."""
     sf = _wh(spark, folder).snowflake
     require_integrity(L.snowflake_constraints(sf))
-    db = stored_database(spark, "sabana_cars")
+    db = stored_database(spark, "cars", folder)
     for name in ("dim_brand", "dim_model", "dim_location", "dim_date", "fact_listings"):
         replace_table(sf[name], f"{db}.{name}")
     return spark.table(f"{db}.fact_listings")
@@ -168,7 +156,7 @@ def listing_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Extraction, cleaning, matching, validation, snowflake load and reports, fully refreshed."""
     pages = load(spark, folder, "web_pages")
     raw = load(spark, folder, "car_listings")
-    db = stored_database(spark, "sabana_cars")
+    db = stored_database(spark, "cars", folder)
     counts = []
 
     def store(name, df):

@@ -10,30 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sabana.operators.joins import require_unique
 from sabana.plans import transactions as X
-from sabana.plans.exam_jobs import run_key, stored_database, stored_table
 from sabana.session import job_folder
-from sabana.sources.files import Stages, as_text, load, replace_table, write_csv, write_json
+from sabana.sources.files import CSV_TEXT, Stages, as_text, load, replace_table, write_csv, write_json
+from sabana.sources.stores import InputFrames, run_key, stored_database, stored_table
 
 INPUTS = ["transactions", "shoppers", "products", "country_region", "fx_rates"]
-_REGISTRY: dict = {}
 
 
-class TransactionWarehouse:
+class TransactionWarehouse(InputFrames):
     """Shared frames of the transaction warehouse for one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "TransactionWarehouse":
-        key = (spark.sparkContext.applicationId, folder)
-        if key not in _REGISTRY:
-            _REGISTRY[key] = cls(spark, folder)
-        return _REGISTRY[key]
-
-    def table(self, name: str) -> DataFrame:
-        return load(self.spark, self.folder, name)
+    TABLES = tuple(INPUTS)
 
     @cached_property
     def lookups(self) -> dict[str, DataFrame]:
@@ -61,12 +48,12 @@ def transactions_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the inputs as text and store the fact table."""
     w = _wh(spark, folder)
     for name in INPUTS:
-        stored_table(as_text(w.table(name)), "sabana_shop", f"raw_{name}")
-    return stored_table(w.fact, "sabana_shop", "fact_transactions")
+        stored_table(as_text(w.table(name)), "shop", folder, f"raw_{name}")
+    return stored_table(w.fact, "shop", folder, "fact_transactions")
 
 
 def transactions_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_table(_wh(spark, folder).daily, "sabana_shop", "agg_daily")
+    return stored_table(_wh(spark, folder).daily, "shop", folder, "agg_daily")
 
 
 def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,12 +134,12 @@ def transactions_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fact and daily tables as CSV and as stored tables, replacing earlier contents."""
     w = _wh(spark, folder)
     out = job_folder(spark, "transactions_store")
-    db = stored_database(spark, "sabana_shop")
+    db = stored_database(spark, "shop", folder)
     rows = []
     for name, df in (("fact_transactions", w.fact), ("agg_daily", w.daily)):
         write_csv(df, f"{out}/{name}_csv")
         replace_table(df, f"{db}.{name}")
-        rows.append((name, spark.read.option("header", True).csv(f"{out}/{name}_csv").count(), spark.table(f"{db}.{name}").count()))
+        rows.append((name, spark.read.options(**CSV_TEXT, multiLine=True).csv(f"{out}/{name}_csv").count(), spark.table(f"{db}.{name}").count()))
     return spark.createDataFrame(rows, "table string, rows_written long, rows_stored long")
 
 
@@ -166,7 +153,7 @@ def transaction_warehouse_refresh(spark: SparkSession, folder: str, run_id: str
 
     def stage(name, build, fmt="parquet"):
         df = st.run(name, build, fmt)
-        counts.append((name, df.count()))
+        counts.append((name, st.rows(name)))
         return df
 
     raw = {n: stage(f"raw_{n}", lambda n=n: as_text(load(spark, folder, n))) for n in INPUTS}
@@ -176,12 +163,10 @@ def transaction_warehouse_refresh(spark: SparkSession, folder: str, run_id: str
     tx = load(spark, folder, "transactions")
     fact = stage("transactions_fact", lambda: X.transactions_fact(tx, typed_lookups["shoppers"], typed_lookups["products"], typed_lookups["country_region"], typed_lookups["fx_rates"]))
     daily = stage("transactions_daily", lambda: X.transactions_daily(fact))
-    db = stored_database(spark, "sabana_shop")
-    for name, df in (("fact_transactions", fact), ("agg_daily", daily)):
+    db = stored_database(spark, "shop", folder)
+    for name, stage_name, df in (("fact_transactions", "transactions_fact", fact), ("agg_daily", "transactions_daily", daily)):
         st.run(f"csv_{name}", lambda d=df: d, "csv")
-        if not st.done(f"stored_{name}"):
-            replace_table(df, f"{db}.{name}")
-            st.write(f"stored_{name}", spark.createDataFrame([(name,)], "table string"))
+        st.show_as(stage_name, f"{db}.{name}")
     reports = {
         "transactions_null_profile": lambda: X.transactions_null_profile(fact),
         "amount_box_stats": lambda: X.amount_box_stats(fact),
@@ -197,5 +182,3 @@ def transaction_warehouse_refresh(spark: SparkSession, folder: str, run_id: str
         stage(name, build, "csv")
     stage("transactions_summary", lambda: X.transactions_summary(fact, X.daily_revenue_moving_average(daily)).coalesce(1), "json")
     return spark.createDataFrame(counts, "stage string, rows long")
-
-

@@ -8,11 +8,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sabana.session import configure
+from sabana.session import configure, shared_root
 
 
 #: CSV that gives every text back as it was: padding, quotes and line breaks stay, null and empty differ.
@@ -106,7 +106,7 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def replace_table(df: DataFrame, name: str, target: str | None = None, batch_size: int = 10_000) -> None:
-    """Full refresh of a stored table.
+    """Full refresh of a stored table, which may be made from its own earlier contents.
 
     ``target`` is a JDBC url for a database outside Spark; without it the
     table is a catalog table.  Either way earlier contents are replaced.
@@ -122,7 +122,23 @@ def replace_table(df: DataFrame, name: str, target: str | None = None, batch_siz
             .save()
         )
     else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        path = f"{shared_root(df.sparkSession)}/sabana/tables/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        point_table(df.sparkSession, name, path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let a catalog table show the Parquet files in ``path``.
+
+    The files that it showed before stay, so results that still read them are
+    not disturbed.
+    """
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def read_table(spark: SparkSession, name: str, target: str | None = None) -> DataFrame:
@@ -135,8 +151,9 @@ def read_table(spark: SparkSession, name: str, target: str | None = None) -> Dat
 class Stages:
     """Committed stage outputs under one run folder.
 
-    Each stage is written to a fresh attempt folder; only after the write
-    succeeds is a small commit record written that names the attempt.  A
+    Each stage is written to a fresh attempt folder and its rows are counted on
+    the way; only after the write succeeds is a small commit record written
+    that names the attempt.  A
     restarted run reads committed stages back instead of recomputing them,
     and never sees a half-written attempt.  Nothing is deleted.
     """
@@ -160,14 +177,15 @@ class Stages:
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         attempt = f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if fmt == "csv":
             writer.options(**CSV_TEXT).csv(attempt)
         elif fmt == "json":
             writer.json(attempt)
         else:
             writer.parquet(attempt)
-        record = self.spark.createDataFrame([(f"{fmt}\t{attempt}",)], "value string")
+        record = self.spark.createDataFrame([(f"{fmt}\t{seen.get['rows']}\t{attempt}",)], "value string")
         record.coalesce(1).write.mode("errorifexists").text(self._commit_path(name))
         return self.read(name)
 
@@ -175,13 +193,21 @@ class Stages:
         rec = self.committed(name)
         if rec is None:
             raise KeyError(f"stage {name} has not been committed")
-        fmt, path = rec.split("\t", 1)
+        fmt, _, path = rec.split("\t", 2)
         if fmt == "json":
             return self.spark.read.json(path)
         if fmt == "csv":
             return _read_text(self.spark.read, path)
         return self.spark.read.parquet(path)
 
+    def rows(self, name: str) -> int:
+        """How many rows a committed stage has."""
+        return int((self.committed(name) or "\t0").split("\t")[1])
+
+    def show_as(self, name: str, table: str) -> None:
+        """Let a catalog table show the files of a committed stage; nothing is copied."""
+        point_table(self.spark, table, (self.committed(name) or "").split("\t")[-1])
+
     def run(self, name: str, build, fmt: str = "parquet") -> DataFrame:
         """The committed output of ``name``, building and committing it if needed."""
         if self.done(name):

@@ -80,9 +80,9 @@ def test_stream_equals_batch(spark, tmp_path):
     source = spark.readStream.schema(tx.schema).parquet(str(src_dir))
     lk = {"shoppers": sh, "products": pr, "country_region": rg, "fx_rates": fx}
     for _ in range(2):
-        q = S.start(source, lk, str(tmp_path / "arrivals"), str(tmp_path / "progress"))
-        q.awaitTermination()
-    fact = S.current_fact(spark, str(tmp_path / "arrivals"))
+        table = S.clean_table(spark, str(tmp_path / "clean"), source)
+        S.start(source, table, str(tmp_path / "progress")).awaitTermination()
+    fact = S.current_fact(table, lk)
     batch = X.transactions_fact(tx, sh, pr, rg, fx)
     assert sorted(map(str, fact.collect())) == sorted(map(str, batch.collect()))
     bd = {tuple(r)[:4]: (round(r.total_usd, 9), r.n) for r in X.transactions_daily(batch).collect()}

@@ -7,7 +7,7 @@ from sabana.plans import exam_reports as R
 from sabana.plans import exams as E
 from sabana.plans import listings as L
 from sabana.plans import transactions as X
-from sabana.plans.exam_jobs import stored_database
+from sabana.sources.stores import stored_database
 from sabana.sources.files import read_raw_csv
 
 
@@ -87,7 +87,7 @@ def test_periods_are_appended_and_replaced(spark):
         return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in E.CURATED_COLUMNS])
 
     both = curated([(20241, "M", 5), (20241, "M", 5), (20241, "Z", None), (20242, "A", 1), (20242, "Z", None)])
-    db = stored_database(spark, "sabana_test_periods")
+    db = stored_database(spark, "test_periods", "made up")
     Q.create_period_star(both, db)
     Q.append_period(both, 20241, db)
     Q.append_period(both, 20242, db)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sabana.functions.numbers import grouped_integer
 from sabana.operators.aggregate import mean_rounded, rate_per
-from sabana.plans.exam_jobs import run_key
+from sabana.sources.stores import run_key
 from sabana.sources.files import Stages, read_csv, read_raw_csv, write_csv
 
 

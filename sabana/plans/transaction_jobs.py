@@ -60,6 +60,18 @@ def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return X.daily_revenue_moving_average(_wh(spark, folder).daily)
 
 
+def daily_revenue_seven_day_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return X.daily_revenue_seven_day_mean(_wh(spark, folder).daily)
+
+
+def amount_density(spark: SparkSession, folder: str) -> DataFrame:
+    return X.amount_density(_wh(spark, folder).fact)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return X.products_bought_together(_wh(spark, folder).fact)
+
+
 def top_regions(spark: SparkSession, folder: str) -> DataFrame:
     return X.top_regions(_wh(spark, folder).fact)
 

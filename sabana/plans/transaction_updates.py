@@ -13,6 +13,9 @@ from sabana.sources.stores import folder_key, run_key
 #: What decides which of two rows is later; every value of a row takes part.
 ORDER = ["ingest_ts", "status", "ts", "amount", "currency", "product_id", "customer_id"]
 
+#: Days of a backlog that are committed together.
+AT_ONCE = 30
+
 STATE_SCHEMA = (
     "txn_id string, customer_id string, product_id string, ts string, status string, currency string, amount string, "
     "ingest_ts timestamp, first_ingest_ts timestamp, versions long"
@@ -39,15 +42,17 @@ def apply_updates(spark: SparkSession, tx: DataFrame, root: str) -> KeyedTable:
     """Merge transactions into the table under ``root``, one batch per UTC day of arrival, oldest first.
 
     The days are first written apart, so that each batch reads its own rows
-    only.  Days merged by an earlier run are skipped.
+    only.  Days merged by an earlier run are skipped, and of a longer backlog
+    ``AT_ONCE`` days are committed together.
     """
     schema = spark.createDataFrame([], STATE_SCHEMA).schema
     table = KeyedTable(spark, f"{root}/states", schema, "txn_id", latest_state)
     days = f"{job_folder(spark, 'transaction_days')}"
     dated = first_state(tx).withColumn("day", F.to_date("ingest_ts"))
     dated.repartitionByRange("day", "txn_id").write.partitionBy("day").parquet(days)
-    for (day,) in dated.select("day").distinct().orderBy("day").collect():
-        table.merge(str(day), spark.read.schema(schema).parquet(f"{days}/day={day}"))
+    waiting = [str(day) for (day,) in dated.select("day").distinct().orderBy("day").collect()]
+    for first in range(0, len(waiting), AT_ONCE):
+        table.merge({day: spark.read.schema(schema).parquet(f"{days}/day={day}") for day in waiting[first : first + AT_ONCE]})
     return table
 
 

@@ -12,6 +12,7 @@ from sabana.functions.dates import event_time_format, month_of, parse_event_time
 from sabana.functions.numbers import parse_amount, to_double
 from sabana.functions.text import map_strict
 from sabana.operators.aggregate import top_k, trailing_mean
+from sabana.operators.density import binned_density
 from sabana.operators.joins import enrich, keep_first, key_stats
 from sabana.operators.profile import box_stats_long, histogram_long, null_profile
 
@@ -85,6 +86,50 @@ def daily_revenue_moving_average(daily: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue_seven_day_mean(daily: DataFrame) -> DataFrame:
+    """Paid revenue per date with the mean over the dates among the last seven calendar days.
+
+    Each date is sent to the seven days that it counts for and summed up there,
+    so no task has to see all dates in order.
+    """
+    per_date = daily.groupBy("date").agg(F.sum("total_usd").alias("total_usd"), F.sum("n").alias("n"))
+    counted = F.explode(F.sequence(F.lit(0), F.lit(6)))
+    reached = per_date.select("date", "total_usd", "n", counted.alias("later")).withColumn("own", F.col("later") == 0)
+    sums = reached.groupBy(F.date_add("date", F.col("later")).alias("date")).agg(
+        F.max(F.when(F.col("own"), F.col("total_usd"))).alias("total_usd"),
+        F.max(F.when(F.col("own"), F.col("n"))).alias("n"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.avg("total_usd").alias("mean_7_days"),
+    )
+    return sums.where(F.col("n").isNotNull()).orderBy("date")
+
+
+def amount_density(fact: DataFrame) -> DataFrame:
+    """Density curves of the original and the dollar amount."""
+    amounts = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("v")) for c in ("amount", "amount_usd")])
+    return binned_density(fact.select(F.inline(amounts)), "measure")
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products with customers in common, and how much more often than chance.
+
+    A customer's products are one sorted array; pairs are made from it inside
+    the row and counted before they are shuffled.  Their number per customer is
+    bounded by the assortment, not by how often the customer buys.
+    """
+    bought = fact.where("status = 'paid'").select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
+    baskets = bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    firsts = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers_both"))
+    for side in "ab":
+        both = both.join(buyers.select(F.col("product_id").alias(f"product_{side}"), F.col("customers").alias(f"customers_{side}")), f"product_{side}")
+    everyone = F.broadcast(baskets.agg(F.count(F.lit(1)).alias("everyone")))
+    lift = F.col("customers_both") * F.col("everyone") / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    return both.crossJoin(everyone).select("product_a", "product_b", "customers_a", "customers_b", "customers_both", lift.alias("lift"))
+
+
 def top_regions(fact: DataFrame, k: int = 10) -> DataFrame:
     g = fact.where(F.col("region").isNotNull()).groupBy("region").agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("total_usd"))
     return top_k(g, [F.desc("total_usd"), F.asc("region")], k)

@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,11 +104,11 @@ def test_updates_by_day(spark, tmp_path):
         "t3": ("c1", "P1", " ", "paid", "", "1,0", at.replace(day=2), at.replace(day=2), 1),
     }
     assert {r[0]: tuple(r)[1:] for r in table.read().collect()} == expected
-    assert table.batches == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert table.batches == {"2024-01-01", "2024-01-02", "2024-01-03"}
     before = dict(table.current)
     # A batch that comes again changes nothing; a row of one transaction rewrites one part.
-    assert table.merge(str(date(2024, 1, 3)), U.first_state(tx)) == [] and table.current == before
-    assert len(table.merge("2024-01-04", U.first_state(tx.where("txn_id = 't3'")))) == 1
+    assert table.merge({"2024-01-03": U.first_state(tx)}) == [] and table.current == before
+    assert len(table.merge({"2024-01-04": U.first_state(tx.where("txn_id = 't3'"))})) == 1
     changed = [p for p in before if table.current[p] != before[p]]
     assert len(changed) == 1
     again = U.apply_updates(spark, tx, str(tmp_path / "t")).read()

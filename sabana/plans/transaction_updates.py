@@ -51,8 +51,10 @@ def apply_updates(spark: SparkSession, tx: DataFrame, root: str) -> KeyedTable:
     dated = first_state(tx).withColumn("day", F.to_date("ingest_ts"))
     dated.repartitionByRange("day", "txn_id").write.partitionBy("day").parquet(days)
     waiting = [str(day) for (day,) in dated.select("day").distinct().orderBy("day").collect()]
+    waiting = [day for day in waiting if day not in table.batches]
     for first in range(0, len(waiting), AT_ONCE):
-        table.merge({day: spark.read.schema(schema).parquet(f"{days}/day={day}") for day in waiting[first : first + AT_ONCE]})
+        names = waiting[first : first + AT_ONCE]
+        table.merge(names, spark.read.schema(schema).parquet(*[f"{days}/day={day}" for day in names]))
     return table
 
 

@@ -107,8 +107,8 @@ def test_updates_by_day(spark, tmp_path):
     assert table.batches == {"2024-01-01", "2024-01-02", "2024-01-03"}
     before = dict(table.current)
     # A batch that comes again changes nothing; a row of one transaction rewrites one part.
-    assert table.merge({"2024-01-03": U.first_state(tx)}) == [] and table.current == before
-    assert len(table.merge({"2024-01-04": U.first_state(tx.where("txn_id = 't3'"))})) == 1
+    assert table.merge(["2024-01-03"], U.first_state(tx)) == [] and table.current == before
+    assert len(table.merge(["2024-01-04"], U.first_state(tx.where("txn_id = 't3'")))) == 1
     changed = [p for p in before if table.current[p] != before[p]]
     assert len(changed) == 1
     again = U.apply_updates(spark, tx, str(tmp_path / "t")).read()

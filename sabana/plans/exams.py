@@ -139,7 +139,7 @@ def type_exam_results(raw: DataFrame) -> DataFrame:
     return spread(raw).select([out[c].alias(c) for c in TYPED_COLUMNS])
 
 
-def _predictor_frame(typed: DataFrame, med: dict[str, float | None]) -> dict[str, Column]:
+def predictor_columns(typed: DataFrame, med: dict[str, float | None]) -> dict[str, Column]:
     return {f"__x_{p}": F.coalesce(F.col(p).cast("double"), F.lit(med[p])) for p in PREDICTORS}
 
 
@@ -161,7 +161,7 @@ def impute_binary_indicators(typed: DataFrame, med: dict | None = None, seed: in
     models are fitted together (one grouped pass per Newton step).
     """
     med = med or predictor_medians(typed)
-    xcols = _predictor_frame(typed, med)
+    xcols = predictor_columns(typed, med)
     feats = list(xcols)
     base = typed.withColumns(xcols)
     stats = base.agg(*[F.count(t).alias(f"{t}__o") for t in BINARY], *[F.count_if(F.col(t).isNull()).alias(f"{t}__z") for t in BINARY]).collect()[0]
@@ -196,7 +196,7 @@ def impute_binary_indicators(typed: DataFrame, med: dict | None = None, seed: in
     return base.withColumns(fills).drop(*feats)
 
 
-def _ordinal_specs(typed: DataFrame) -> dict[str, list]:
+def ordinal_levels(typed: DataFrame) -> dict[str, list]:
     specs = {}
     for t in ORDINAL_TARGETS:
         specs[t] = numeric_levels(typed, t) if t in NUMERIC_ORDINALS else LEVELS[t]
@@ -210,10 +210,10 @@ def impute_ordinal_attributes(typed: DataFrame, med: dict | None = None, seed: i
     (chosen by a seeded hash of the row); all targets are fitted in one aggregate pass.
     """
     med = med or predictor_medians(typed)
-    xcols = _predictor_frame(typed, med)
+    xcols = predictor_columns(typed, med)
     feats = list(xcols)
     base = typed.withColumns(xcols)
-    specs = _ordinal_specs(typed)
+    specs = ordinal_levels(typed)
     counts = base.agg(*[F.count(t).alias(t) for t in ORDINAL_TARGETS]).collect()[0]
     codes = {
         t: level_code(F.col(t).cast("string"), [str(x) for x in levels]).cast("double")
@@ -240,7 +240,7 @@ def impute_ordinal_attributes(typed: DataFrame, med: dict | None = None, seed: i
 def impute_socioeconomic_index(typed: DataFrame, med: dict | None = None) -> DataFrame:
     """Fill the socioeconomic index by exact ridge regression on every observed row."""
     med = med or predictor_medians(typed)
-    xcols = _predictor_frame(typed, med)
+    xcols = predictor_columns(typed, med)
     feats = list(xcols)
     base = typed.withColumns(xcols)
     t = "estu_inse_individual"

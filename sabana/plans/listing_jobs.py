@@ -11,6 +11,7 @@ from sabana.operators.quality import validate
 from sabana.operators.warehouse import require_integrity
 from sabana.plans import listings as L
 from sabana.plans import pages as P
+from sabana.plans.page_chain import page_chain
 from sabana.session import job_folder
 from sabana.sources.files import load, replace_table, write_json
 from sabana.sources.stores import InputFrames, stored_database
@@ -134,6 +135,14 @@ def listing_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_price_gap(_wh(spark, folder).curated, load(spark, folder, "currency_rates"))
 
 
+def used_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return L.used_price_estimate(_wh(spark, folder).curated)
+
+
+def listing_page_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return page_chain(P.next_links(_wh(spark, folder).pages))
+
+
 def listing_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_duplicate_count(load(spark, folder, "car_listings"))
 

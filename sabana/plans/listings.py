@@ -179,6 +179,37 @@ def listings_by_country(sf: dict[str, DataFrame]) -> DataFrame:
     return g.orderBy(F.desc("total"), F.asc_nulls_first("country"))
 
 
+#: How many listings of its own group weigh as much as the wider estimate that a listing starts from.
+WIDER_WEIGHT = 50.0
+
+#: Groups whose prices are compared, from wide to narrow.
+PRICE_GROUPS = (("year",), ("year", "brand"), ("year", "brand", "model"))
+
+
+def used_price_estimate(curated: DataFrame) -> DataFrame:
+    """A fair price for each listing from the other ones.
+
+    Prices are averaged on a log scale, first over all listings, then over ever
+    narrower groups, each drawn towards the estimate before it as far as it is
+    small.  A listing's own price is taken out of every sum, so it has no part
+    in its estimate.  Groups are joined as sums, never as listings.
+    """
+    own = F.when(F.col("price_usd") > 0, F.ln("price_usd"))
+    rows = curated.select("listing_id", "price_usd", "brand", "model", "year", F.coalesce(own, F.lit(0.0)).alias("own"), own.isNotNull().cast("long").alias("counts"))
+    total = rows.agg(F.sum("own").alias("sum_all"), F.sum("counts").alias("n_all"))
+    out = rows.crossJoin(F.broadcast(total))
+    others = F.col("n_all") - F.col("counts")
+    estimate = F.when(others > 0, (F.col("sum_all") - F.col("own")) / others)
+    for i, keys in enumerate(PRICE_GROUPS):
+        sums = rows.groupBy(*[F.col(k).alias(f"{k}_{i}") for k in keys]).agg(F.sum("own").alias(f"sum_{i}"), F.sum("counts").alias(f"n_{i}"))
+        same = [F.col(k).eqNullSafe(F.col(f"{k}_{i}")) for k in keys]
+        out = out.join(sized_broadcast(sums), same).drop(*[f"{k}_{i}" for k in keys])
+        near = F.col(f"n_{i}") - F.col("counts")
+        estimate = (F.col(f"sum_{i}") - F.col("own") + WIDER_WEIGHT * estimate) / (near + WIDER_WEIGHT)
+    fair = F.exp(estimate)
+    return out.select("listing_id", "price_usd", fair.alias("estimated_usd"), (F.col("price_usd") / fair).alias("price_ratio"))
+
+
 def listing_price_gap(curated: DataFrame, rates: DataFrame) -> DataFrame:
     """Used price against the matched new-car price per brand, greatest depreciation first.
 

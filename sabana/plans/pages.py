@@ -271,6 +271,22 @@ def extract_price_cards(pages: DataFrame, marker: str = LISTING_PAGES) -> DataFr
     )
 
 
+def next_links(pages: DataFrame, marker: str = LISTING_PAGES) -> DataFrame:
+    """page_url and next_url of every listing page, also of one without cards."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for url, html in zip(batch["url"], batch["html"], strict=True):
+                link = H.parse(html).find("a", classes=("pag-siguiente",))
+                href = link.attrs.get("href") if link is not None else None
+                found.append((url, None if href is None else H.resolve(url, href)))
+            yield pd.DataFrame(found, columns=["page_url", "next_url"])
+
+    src = spread(latest(pages.where(F.col("url").contains(marker))).select("url", "html"))
+    return src.mapInPandas(links, "page_url string, next_url string")
+
+
 def page_number(url_col) -> "F.Column":
     """The ``pagina`` query value of a listing url as an integer."""
     return F.regexp_extract(url_col, r"[?&]pagina=(\d+)", 1).try_cast("int")

@@ -188,7 +188,8 @@ def test_fuzzy_matches_brute_force():
     words = ["ropi", "motors", "bésa", "2", "cumara", "rila", "5", "ñabécu"]
     refs = sorted({" ".join(rng.choice(words, rng.integers(1, 4))) for _ in range(40)})
     queries = [" ".join(rng.choice(words, rng.integers(1, 4))) for _ in range(30)] + ["", "zz"]
-    for q, best, score in best_matches(queries, refs):
+    for q, best, score, scored in best_matches(queries, refs):
+        assert 0 < scored <= len(refs)
         s, b = brute_best(q, refs)
         assert (best, score) == (b, -s)
     codes, lens = _codes(["abc", ""])
@@ -202,10 +203,17 @@ def test_fuzzy_grid_equals_single_cell(spark, monkeypatch):
     qs = [f"brand{i % 5} modl{i}" for i in range(45)]
     rdf = spark.createDataFrame([(r,) for r in refs], "key string")
     qdf = spark.createDataFrame([(q,) for q in qs], "k string")
-    monkeypatch.setattr(fz, "CELL_KEYS", 8)
+    monkeypatch.setattr(fz, "QUERY_CELL", 8)
+    monkeypatch.setattr(fz, "REFERENCE_CELL", 9)
     grid = {r.k: (r.best_key, r.score) for r in fz.fuzzy_best(qdf, "k", rdf, "key").collect()}
-    single = {q: (b, s) for q, b, s in best_matches(qs, refs)}
-    assert grid == single
+    found = best_matches(qs, refs)
+    assert grid == {q: (b, s) for q, b, s, _ in found}
+    # Most reference keys are ruled out by their letter pairs.
+    many = [f"{a}{b}{c} {b}{c}{d}" for a in "bdfg" for b in "aeiou" for c in "klmn" for d in "rstv"]
+    assert sum(n for *_, n in best_matches(many[::7], many)) < 0.2 * len(many[::7]) * len(many)
+    # Tied keys all come back from a chosen score on.
+    ties = fz.fuzzy_matches(spark.createDataFrame([("abx",), ("zzz",)], "k string"), "k", spark.createDataFrame([("aby",), ("abz",), ("q",)], "key string"), "key", 60)
+    assert sorted((r.k, r.best_key, r.score) for r in ties.collect()) == [("abx", "aby", 66), ("abx", "abz", 66), ("zzz", "abz", 33)]
 
 
 def test_sorted_quantiles_match_numpy(spark):

@@ -179,11 +179,9 @@ def listings_by_country(sf: dict[str, DataFrame]) -> DataFrame:
     return g.orderBy(F.desc("total"), F.asc_nulls_first("country"))
 
 
-#: How many listings of its own group weigh as much as the wider estimate that a listing starts from.
-WIDER_WEIGHT = 50.0
-
-#: Groups whose prices are compared, from wide to narrow.
-PRICE_GROUPS = (("year",), ("year", "brand"), ("year", "brand", "model"))
+#: Groups whose prices are compared, from wide to narrow, and how many of their listings weigh as
+#: much as the wider estimate before them: few for the year, which decides most of a price.
+PRICE_GROUPS = ((("year",), 1.0), (("year", "brand"), 50.0), (("year", "brand", "model"), 50.0))
 
 
 def used_price_estimate(curated: DataFrame) -> DataFrame:
@@ -200,12 +198,12 @@ def used_price_estimate(curated: DataFrame) -> DataFrame:
     out = rows.crossJoin(F.broadcast(total))
     others = F.col("n_all") - F.col("counts")
     estimate = F.when(others > 0, (F.col("sum_all") - F.col("own")) / others)
-    for i, keys in enumerate(PRICE_GROUPS):
+    for i, (keys, wider) in enumerate(PRICE_GROUPS):
         sums = rows.groupBy(*[F.col(k).alias(f"{k}_{i}") for k in keys]).agg(F.sum("own").alias(f"sum_{i}"), F.sum("counts").alias(f"n_{i}"))
         same = [F.col(k).eqNullSafe(F.col(f"{k}_{i}")) for k in keys]
         out = out.join(sized_broadcast(sums), same).drop(*[f"{k}_{i}" for k in keys])
         near = F.col(f"n_{i}") - F.col("counts")
-        estimate = (F.col(f"sum_{i}") - F.col("own") + WIDER_WEIGHT * estimate) / (near + WIDER_WEIGHT)
+        estimate = (F.col(f"sum_{i}") - F.col("own") + wider * estimate) / (near + wider)
     fair = F.exp(estimate)
     return out.select("listing_id", "price_usd", fair.alias("estimated_usd"), (F.col("price_usd") / fair).alias("price_ratio"))
 

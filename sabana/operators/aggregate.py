@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sabana.operators.warehouse import dense_ids
+
+#: Consecutive rows that one task averages in a moving mean.
+BLOCK_ROWS = 100_000
+
 
 def ratio_rounded(numerator: Column, denominator: Column, digits: int) -> Column:
     """The quotient of two whole numbers, rounded half away from zero in one step.
@@ -58,7 +63,15 @@ def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str]) -> DataFr
     return p.select(row, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(v) for v in values])
 
 
-def trailing_mean(df: DataFrame, value: str, order: Sequence[Column], rows: int = 7, name: str = "rolling") -> DataFrame:
-    """Mean of ``value`` over the current row and up to ``rows − 1`` before it in ``order``."""
-    w = Window.orderBy(*order).rowsBetween(-(rows - 1), 0)
-    return df.withColumn(name, F.avg(value).over(w))
+def trailing_mean(df: DataFrame, value: str, order: Sequence[str], rows: int = 7, name: str = "rolling") -> DataFrame:
+    """Mean of ``value`` over the current row and up to ``rows − 1`` before it, in the order of some columns.
+
+    Rows are numbered in order without a single-task sort and averaged in
+    blocks; the last rows of a block also go to the next one, which needs them.
+    """
+    number, block = "__number", "__block"
+    numbered = dense_ids(df, order, number).withColumn(block, F.floor(F.col(number) / BLOCK_ROWS))
+    ahead = F.floor((F.col(number) + rows - 1) / BLOCK_ROWS)
+    shared = numbered.withColumn("__for", F.explode(F.sequence(F.col(block), ahead)))
+    w = Window.partitionBy("__for").orderBy(number).rowsBetween(-(rows - 1), 0)
+    return shared.withColumn(name, F.avg(value).over(w)).where(F.col(block) == F.col("__for")).select(*df.columns, name)

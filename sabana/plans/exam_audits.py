@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sabana.functions.text import place_key
-from sabana.operators.profile import domain_profile, null_profile
+from sabana.operators.profile import counts_per_column, domain_profile, null_profile
 from sabana.plans.exams import (
     NOMINAL_FILL,
     PLACES,
@@ -51,26 +51,13 @@ def exam_attrition(raw: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def place_mapping_audit(raw: DataFrame) -> DataFrame:
     """Per place column: values changed by the key, distinct names before and after."""
-    aggs = []
-    for c in PLACES:
-        k = place_key(F.col(c))
-        aggs += [
-            F.count_if(F.col(c).isNotNull() & (k != F.col(c))).alias(f"{c}__changed"),
-            F.count_distinct(F.col(c)).alias(f"{c}__before"),
-            F.count_distinct(k).alias(f"{c}__after"),
-        ]
-    row = raw.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__changed").alias("changed"),
-            F.col(f"{c}__before").alias("distinct_before"),
-            F.col(f"{c}__after").alias("distinct_after"),
-            (F.col(f"{c}__before") - F.col(f"{c}__after")).alias("merged"),
-        )
-        for c in PLACES
-    ]
-    return row.select(F.explode(F.array(*items)).alias("a")).select("a.*")
+    keyed = counts_per_column(raw, PLACES).withColumn("key", place_key(F.col("value")))
+    audit = keyed.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("key") != F.col("value"), F.col("n"))), F.lit(0)).alias("changed"),
+        F.count("value").alias("distinct_before"),
+        F.count_distinct("key").alias("distinct_after"),
+    )
+    return audit.withColumn("merged", F.col("distinct_before") - F.col("distinct_after"))
 
 
 def lookup_match_audit(prepared: DataFrame, hdi: DataFrame, poverty: DataFrame, population: DataFrame) -> DataFrame:
@@ -134,16 +121,11 @@ def fill_predictor_medians(typed: DataFrame) -> DataFrame:
 
 def fill_unknown_nominals(typed: DataFrame, unknown: str = "DESCONOCIDO") -> DataFrame:
     """Per nominal column: gaps filled with the unknown marker and distinct values after."""
-    exprs = {}
-    for c in NOMINAL_FILL:
-        v = fold_exam_text(F.col(c)) if c.startswith("fami_educacion") else F.col(c)
-        exprs[c] = v
-    aggs = []
-    for c, v in exprs.items():
-        aggs += [F.count_if(v.isNull()).alias(f"{c}__f"), F.count_distinct(F.coalesce(v, F.lit(unknown))).alias(f"{c}__d")]
-    row = typed.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__f").alias("filled"), F.col(f"{c}__d").alias("distinct_after")) for c in NOMINAL_FILL]
-    return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    value = F.when(F.col("column").startswith("fami_educacion"), fold_exam_text(F.col("value"))).otherwise(F.col("value"))
+    return counts_per_column(typed, NOMINAL_FILL).withColumn("after", value).groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("after").isNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count_distinct(F.coalesce("after", F.lit(unknown))).alias("distinct_after"),
+    )
 
 
 # Reference SQL (DuckDB dialect): null count and percentage of every raw column.

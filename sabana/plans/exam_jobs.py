@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sabana.operators.quality import Rule, gate, validate
+from sabana.operators.quality import Rule, gate, validate, write_checked
 from sabana.operators.warehouse import require_integrity
 from sabana.plans import exam_audits as A
 from sabana.plans import exam_periods as Q
@@ -198,22 +198,20 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_exam_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated exams, validated (critical rules gate) and written to the shared folder."""
+    """Curated exams, written to the shared folder and validated in the same pass; critical rules gate."""
     w = _wh(spark, folder)
     E.check_lookup_keys(w.hdi, w.poverty, w.population)
     out = job_folder(spark, "curated_exams")
-    report = validate(w.curated, EXAM_RULES)
+    report, n = write_checked(w.curated, EXAM_RULES, f"{out}/curated")
     rows = report.collect()
-    _write_quality_report(spark, w.curated, rows, f"{out}/quality_report")
+    _write_quality_report(spark, n, len(w.curated.columns), rows, f"{out}/quality_report")
     gate(rows, EXAM_RULES)
-    w.curated.write.parquet(f"{out}/curated")
     return spark.read.parquet(f"{out}/curated")
 
 
-def _write_quality_report(spark: SparkSession, df: DataFrame, rows, path: str) -> None:
-    n = df.count()
+def _write_quality_report(spark: SparkSession, n: int, columns: int, rows, path: str) -> None:
     doc = spark.createDataFrame(
-        [(n, len(df.columns), [r.asDict() for r in rows])],
+        [(n, columns, [r.asDict() for r in rows])],
         "rows long, columns int, results array<struct<rule:string,critical:boolean,success:boolean,unexpected_count:long,unexpected_percent:double>>",
     )
     write_json(doc.coalesce(1), path)
@@ -224,7 +222,7 @@ def validate_curated_exams(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     report = validate(w.curated, EXAM_RULES)
     rows = report.collect()
-    _write_quality_report(spark, w.curated, rows, f"{job_folder(spark, 'exam_quality')}/report")
+    _write_quality_report(spark, w.curated.count(), len(w.curated.columns), rows, f"{job_folder(spark, 'exam_quality')}/report")
     gate(rows, EXAM_RULES)
     return spark.createDataFrame(rows, report.schema)
 
@@ -236,7 +234,7 @@ def exam_curated_export(spark: SparkSession, folder: str) -> DataFrame:
     cur = w.curated
     write_csv(cur, f"{out}/curated_csv")
     rows = validate(cur, EXAM_RULES).collect()
-    _write_quality_report(spark, cur, rows, f"{out}/quality_report")
+    _write_quality_report(spark, cur.count(), len(cur.columns), rows, f"{out}/quality_report")
     back = read_csv(spark, f"{out}/curated_csv", cur.schema)
     written = cur.agg(F.count(F.lit(1)).alias("rows_written"))
     read = back.agg(F.count(F.lit(1)).alias("rows_read_back"))

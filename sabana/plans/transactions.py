@@ -78,10 +78,9 @@ def transactions_daily(fact: DataFrame) -> DataFrame:
 def daily_revenue_moving_average(daily: DataFrame) -> DataFrame:
     """Trailing mean of seven rows of the daily total in (date, region, country, category) order.
 
-    The daily table is bounded by calendar × places × categories, not by the
-    number of transactions, so one ordered pass over it is cheap.
+    The order runs over all rows, so a date with many regions fills several means.
     """
-    return trailing_mean(daily, "total_usd", [F.asc(c) for c in DAILY_KEYS], 7, "rolling7").select(
+    return trailing_mean(daily, "total_usd", DAILY_KEYS, 7, "rolling7").select(
         *DAILY_KEYS, "total_usd", "n", "rolling7"
     )
 

@@ -56,7 +56,7 @@ def np_quantile(v, p):
 def test_box_stats_match_numpy(spark):
     vals = [1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 100.0, None]
     df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
-    r = box_stats_long(df.where("v is not null"), ["g"]).collect()[0]
+    r = box_stats_long(df.where("v is not null").withColumn("c", F.lit(1)), ["g"]).collect()[0]
     v = [x for x in vals if x is not None]
     q1, q3 = np_quantile(v, 0.25), np_quantile(v, 0.75)
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
@@ -152,7 +152,7 @@ def test_rates_extremes_crosstab_trailing(spark):
     assert m == {1: (True, False), 2: (False, False), 3: (False, False), 4: (False, True)}
     ct = crosstab(spark.createDataFrame([(2020, "A"), (2020, "B"), (2021, "A")], "y int, c string"), "y", "c", ["A", "B", "C"])
     assert sorted(tuple(x) for x in ct.collect()) == [(2020, 1, 1, 0), (2021, 1, 0, 0)]
-    tm = trailing_mean(spark.createDataFrame([(i, float(i)) for i in range(10)], "o int, v double"), "v", [F.col("o")], 7, "m")
+    tm = trailing_mean(spark.createDataFrame([(i, float(i)) for i in range(10)], "o int, v double"), "v", ["o"], 7, "m")
     assert [x.m for x in tm.orderBy("o").collect()][6:8] == [3.0, 4.0]
 
 
@@ -267,3 +267,41 @@ def test_logistic_newton_separates_classes(spark):
     p = 1 / (1 + np.exp(-xt @ bb))
     grad = xt.T @ (wi * (y - p)) - np.r_[0.0, beta]
     assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_moving_mean_in_blocks_equals_a_loop(spark, monkeypatch):
+    from sabana.operators import aggregate
+
+    monkeypatch.setattr(aggregate, "BLOCK_ROWS", 10)
+    values = [float((i * 37) % 11) for i in range(64)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "o int, v double").repartition(5)
+    got = {r.o: r.m for r in trailing_mean(df, "v", ["o"], 7, "m").collect()}
+    assert len(got) == 64 and all(got[i] == pytest.approx(np.mean(values[max(0, i - 6) : i + 1])) for i in got)
+
+
+def test_counted_box_stats_equal_those_of_single_rows(spark):
+    from sabana.operators.profile import box_stats
+
+    rng = np.random.default_rng(8)
+    rows = [(int(v), int(w) if w else None, "ab"[i % 2], None if i % 5 == 0 else i % 3) for i, (v, w) in enumerate(rng.integers(0, 60, (300, 2)))]
+    rows += [(500, 1, "a", 1)]
+    df = spark.createDataFrame(rows, "s int, t int, f string, g int")
+    got = {(r.factor, r.level, r.score): r for r in box_stats(df, ["s", "t"], ["f", "g"]).collect()}
+    assert len(got) == 2 * (2 + 4)
+    for (factor, level, score), r in got.items():
+        at, key = "st".index(score), "fg".index(factor) + 2
+        v = np.array([row[at] for row in rows if row[at] is not None and (None if row[key] is None else str(row[key])) == level])
+        q1, q2, q3 = np.percentile(v, [25, 50, 75])
+        inside = v[(v >= q1 - 1.5 * (q3 - q1)) & (v <= q3 + 1.5 * (q3 - q1))]
+        assert (r.n, r.q1, r.median, r.q3, r.whisker_low, r.whisker_high, r.outliers) == (len(v), q1, q2, q3, inside.min(), inside.max(), len(v) - len(inside))
+        assert r["mean"] == pytest.approx(v.mean())
+
+
+def test_checks_while_writing_equal_a_pass_of_their_own(spark, tmp_path):
+    from sabana.operators.quality import Rule, validate, write_checked
+
+    df = spark.createDataFrame([(1, "5"), (None, "x"), (7, None), (7, "2")], "a int, b string")
+    rules = [Rule("n", "not_null", "a"), Rule("r", "between", "a", low=2), Rule("t", "of_type", "b", type_name="int"), Rule("u", "unique", "a"), Rule("gone", "not_null", "c"), Rule("k", "row_count_between", high=3)]
+    report, n = write_checked(df, rules, str(tmp_path / "out"))
+    assert n == 4 == spark.read.parquet(str(tmp_path / "out")).count()
+    assert report.collect() == validate(df, rules).collect()

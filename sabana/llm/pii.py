@@ -5,12 +5,16 @@ digits, letters and separators in the same places), and a keyed permutation of
 that space names its surrogate.  A permutation maps different entities to
 different surrogates and never maps one to itself, so a person's mentions stay
 linked across a corpus and no table of replacements has to be kept or shared.
+
+Whoever has the key can undo the replacements.  Each run makes a secret one of
+its own, unless the session names one to keep several runs consistent.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import isqrt
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 
 from sabana.llm.common import read, whole_text
 
-DEFAULT_KEY = "change-me"
+#: The session setting that may hold the key.
+KEY_SETTING = "spark.sabana.surrogateKey"
 
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -32,8 +37,10 @@ NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "аеиоуыэ
 
 #: Given names by gender and script; a listed name is replaced by another of its list.
 GIVEN_NAMES = (
-    "James John Robert Michael David Thomas Daniel Peter Carlos Juan Luis Pierre Jean Hans Karl Stefan".split(),
-    "Mary Anna Linda Susan Sarah Laura Julia Emma Maria Carmen Lucia Marie Claire Ingrid Petra Sabine".split(),
+    "James John Robert Michael David William Richard Joseph Thomas Charles Daniel Matthew Anthony Mark Paul Steven Andrew "
+    "Kevin Brian George Edward Peter Carlos Juan Luis Miguel Javier Diego Pierre Jean Michel Hans Karl Stefan Klaus Wolfgang".split(),
+    "Mary Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Emily Michelle Amanda Laura Anna Julia "
+    "Emma Olivia Sophie Maria Carmen Lucia Isabel Elena Marie Claire Camille Nathalie Ingrid Petra Sabine Monika Ursula Heike".split(),
     "Иван Алексей Дмитрий Сергей Николай Павел Андрей Михаил".split(),
     "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
 )
@@ -41,6 +48,9 @@ GIVEN_NAMES = (
 #: Forms of address that announce a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Señor", "Señora", "Monsieur", "Madame", "Г-н", "Г-жа")
 
+#: Words that come before the speaker's own name.
+INTRODUCTIONS = ("name is", "Name:", "me llamo", "m'appelle", "heiße", "зовут")
+
 EMAIL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 CARD = re.compile(r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
@@ -48,7 +58,9 @@ IPV4 = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[
 PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)")
 SOCIAL_SECURITY = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 SECRET = re.compile(r"""(?i)\b(?:token|api[_-]?key|secret|passw(?:or)?d)\b["']?\s*[=:]\s*["']?([A-Za-z0-9_+/=-]{8,})|\b((?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,})""")
-NAME = re.compile(r"\b(?:" + "|".join(TITLES) + r")\.? ([^\W\d_]+(?:[-'][^\W\d_]+)*(?: [^\W\d_]+(?:[-'][^\W\d_]+)*)?)")
+WORD = r"[^\W\d_]+(?:[-'][^\W\d_]+)*"
+NAME = re.compile(rf"(?:\b(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(INTRODUCTIONS)})) ({WORD}(?: {WORD})?)")
+FULL_NAME = re.compile(rf"\b((?:{'|'.join(name for names in GIVEN_NAMES for name in names)}) {WORD})")
 
 
 def _noise(key: str, number: int, size: int) -> int:
@@ -155,13 +167,22 @@ def _name(text: str, key: str) -> str | None:
                 part = names[successor(names.index(part), len(names), f"given{key}")]
                 break
         else:
-            part = same_form(part, NAME_LETTERS, f"name{key}")
-            while any(part in names for names in GIVEN_NAMES):
-                part = same_form(part, NAME_LETTERS, f"name{key}")
+            # In many languages the end of a name tells the gender, so longer names keep theirs.
+            cut = max(len(part) - 2, 4) if len(part) > 4 else len(part)
+            end, part = part[cut:], part[:cut]
+            part = same_form(part, NAME_LETTERS, f"name{key}/{end.lower()}")
+            while any(part + end in names for names in GIVEN_NAMES):
+                part = same_form(part, NAME_LETTERS, f"name{key}/{end.lower()}")
+            part += end
         out.append(part)
     return " ".join(out + parts[kept:])
 
 
+def _full_name(text: str, key: str) -> str | None:
+    """A known given name counts without a title if a capitalised word follows."""
+    return _name(text, key) if text.split(" ")[1][0].isupper() else None
+
+
 #: (kind, what a text must hold for it, pattern, surrogate), in order of precedence.
 KINDS: tuple[tuple[str, tuple[str, ...], re.Pattern, Callable[[str, str], str | None]], ...] = (
     ("secret", ("=", ":", "AKIA", "ghp_", "sk-"), SECRET, _secret),
@@ -171,9 +192,11 @@ KINDS: tuple[tuple[str, tuple[str, ...], re.Pattern, Callable[[str, str], str |
     ("ip", (".",), IPV4, _ipv4),
     ("phone", (), PHONE, _phone),
     ("social security number", ("-",), SOCIAL_SECURITY, lambda text, key: same_form(text, (DIGITS,), f"ssn{key}")),
-    ("name", TITLES, NAME, _name),
+    ("name", (*TITLES, *INTRODUCTIONS), NAME, _name),
+    ("full name", (), FULL_NAME, _full_name),
 )
 
+_WORD = re.compile(WORD)
 _DIGIT = re.compile(r"\d\D{0,2}\d")
 
 
@@ -184,18 +207,28 @@ def surrogate(kind: str, entity: str, key: str) -> str | None:
 
 
 def entities(text: str, key: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, surrogate) of all entities of a whole text, in order, without overlaps."""
+    """(start, end, kind, surrogate) of all entities of a whole text, in order, without overlaps.
+
+    Once a name is known, each of its capitalised parts is replaced wherever it stands.
+    """
     found: list[tuple[int, int, str, str]] = []
+    taken = bytearray(len(text))
     numbers = bool(_DIGIT.search(text))
     for kind, signs, pattern, _ in KINDS:
         if (kind in ("iban", "card", "ip", "phone", "social security number") and not numbers) or (signs and not any(s in text for s in signs)):
             continue
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex or 0)
-            if not any(start < e and s < end for s, e, _, _ in found):
+            if 1 not in taken[start:end]:
                 new = surrogate(kind, text[start:end], key)
                 if new is not None:
-                    found.append((start, end, kind, new))
+                    found.append((start, end, "name" if kind == "full name" else kind, new))
+                    taken[start:end] = b"\x01" * (end - start)
+    names = {part for start, end, kind, _ in found if kind == "name" for part in text[start:end].split(" ") if part[0].isupper() and len(part) > 2}
+    if names:
+        for m in _WORD.finditer(text):
+            if m.group() in names and 1 not in taken[m.start() : m.end()]:
+                found.append((*m.span(), "name", surrogate("name", m.group(), key)))
     return sorted(found)
 
 
@@ -208,7 +241,12 @@ def replace_entities(text: str, key: str) -> tuple[str, int]:
     return "".join([*parts, text[at:]]), len(found)
 
 
-def replaced(text: Column, key: str = DEFAULT_KEY) -> Column:
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the session names, or else a new secret one."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
+def replaced(text: Column, key: str) -> Column:
     """A struct of the text with surrogates and the number of entities; null stays null."""
 
     @F.pandas_udf("text string, n_entities int")
@@ -219,7 +257,7 @@ def replaced(text: Column, key: str = DEFAULT_KEY) -> Column:
     return both(text)
 
 
-def entity_table(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def entity_table(docs: DataFrame, key: str) -> DataFrame:
     """kind, entity, surrogate and mentions over all documents, for review and collision checks."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,9 +273,9 @@ def collisions(table: DataFrame) -> DataFrame:
     return table.groupBy("kind", "surrogate").agg(F.countDistinct(F.lower("entity")).alias("entities")).where("entities > 1")
 
 
-def anonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def anonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with surrogates in its texts; all rows and other columns stay, ``n_chars`` is brought up to date."""
-    out = docs.withColumn("text", replaced(F.col("text"), key)["text"])
+    out = docs.withColumn("text", replaced(F.col("text"), key or surrogate_key(docs.sparkSession))["text"])
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out
@@ -245,5 +283,5 @@ def anonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and how many entities it held."""
-    out = read(spark, folder, "documents").select("doc_id", replaced(F.col("text")).alias("new"))
+    out = read(spark, folder, "documents").select("doc_id", replaced(F.col("text"), surrogate_key(spark)).alias("new"))
     return out.select("doc_id", "new.text", "new.n_entities")

@@ -177,7 +177,7 @@ def test_surrogates(docs):
     assert sorted(pii.successor(i, 50, "k") for i in range(50)) == list(range(50)) and all(pii.successor(i, 50, "k") != i for i in range(50))
     out = pii.anonymise(docs)
     assert out.columns == docs.columns and out.where("text IS NULL").count() == 1
-    assert pii.collisions(pii.entity_table(docs)).count() == 0
+    assert pii.collisions(pii.entity_table(docs, "k")).count() == 0
 
 
 def test_token_counts_match_the_library():
@@ -220,3 +220,32 @@ def test_likeness_tells_edited_copies_from_other_texts(spark):
     texts = [" ".join("".join(RNG.choices("abcdefghij", k=5)) for _ in range(200)) for _ in range(40)]
     rows = imatch.edit_study(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert sum(r.near_edited > r.near_next for r in rows) >= 38
+
+
+def test_names_are_protected_throughout_a_document(spark, nothing):
+    """People made up for the test, with and without titles."""
+
+    def new(text):
+        return pii.replace_entities(text, "k")[0]
+
+    out = new("Mr John Smith called. Later John Smith left, and Smith wrote.")
+    assert "John" not in out and "Smith" not in out
+    first, last = out.split(" ")[1:3]
+    assert out == f"Mr {first} {last} called. Later {first} {last} left, and {last} wrote." and first in pii.GIVEN_NAMES[0]
+    assert "Mary" not in new("My name is Mary Jones.") and "Jones" not in new("Then Mary Jones came.")
+    assert new("Mrs Jennifer Lee").split(" ")[1] in pii.GIVEN_NAMES[1] and new("Frau Wilhelmina").endswith("na")
+    assert new("Mark the date. Paul is a name, as is a mark.") == "Mark the date. Paul is a name, as is a mark."
+    people = [f"{g} {s}" for g in ("Karen", "Paul", "Petra", "Xenia", "Ruprecht") for s in ("Okafor", "Lindqvist", "Moreau", "Tanaka")]
+    for lead in ("Dr ", "My name is "):
+        assert sum(p.split()[1] in new(f"the note says. {lead}{p} agreed") for p in people) == 0
+    known = people[:12]
+    assert sum(p.split()[1] in new(f"the note says that {p} agreed") for p in known) == 0
+    assert len({new(f"Dr {p}") for p in people}) == len(people)
+    # Every run has a secret of its own unless the session names one.
+    assert pii.surrogate_key(spark) != pii.surrogate_key(spark)
+    spark.conf.set(pii.KEY_SETTING, "ours")
+    assert pii.surrogate_key(spark) == "ours"
+    spark.conf.unset(pii.KEY_SETTING)
+    assert pii.anonymise(nothing).count() == 0
+    long = "call +1 (212) 555-0100 or " * 20000
+    assert pii.replace_entities(long, "k")[1] == 20000

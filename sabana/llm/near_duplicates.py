@@ -11,6 +11,7 @@ too, which no two near duplicates lack.  Linked documents form a class.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sabana.llm.common import cut_lineage, read, whole_text
 from sabana.llm.components import components
+from sabana.llm.skewed_join import join_per_key
 from sabana.llm.words import mix, run_hashes, text_word_hashes
 
 #: Words in a shingle, and the share of common shingles that makes a near duplicate.
@@ -33,6 +35,9 @@ PICKED = 5
 #: The share of shingles that must also stand in the same order.
 ORDERED = 0.6
 
+#: Inserted and deleted words up to which texts are aligned word by word; the cost grows with the square.
+FEW_EDITS = 400
+
 #: An odd factor for each sketch; multiplying by it orders hashes at random.
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -86,20 +91,12 @@ def common_share(a: np.ndarray, b: np.ndarray) -> float:
     return common / max(1, len(a) + len(b) - common)
 
 
-def ordered_share(a: np.ndarray, b: np.ndarray, least: float = ORDERED) -> float:
-    """The share of shingles matched by a banded alignment of two word sequences; 0 if under ``least``.
-
-    The alignment takes the fewest insertions and deletions of words, and gives
-    up once it needs more than ``least`` allows.
-    """
-    size = len(shingles(a)) + len(shingles(b))
-    left, right = a.tolist(), b.tolist()
+def alignment(left: list[int], right: list[int], edits_allowed: int) -> int | None:
+    """Shingles matched by the alignment with the fewest insertions and deletions of words; None if they are too many."""
     n, m = len(left), len(right)
-    if min(n, m) < SHINGLE:
-        return float(left == right)
-    # By diagonal: how far ``a`` is aligned, and the shingles matched on the way.
+    # By diagonal: how far ``left`` is aligned, and the shingles matched on the way.
     reach: dict[int, tuple[int, int]] = {1: (0, 0)}
-    for edits in range(int((1 - least) * size) + 2 * SHINGLE):
+    for edits in range(edits_allowed):
         for d in range(-edits, edits + 1, 2):
             down, along = reach.get(d + 1, (-1, 0)), reach.get(d - 1, (-1, 0))
             x, matched = down if d == -edits or (d != edits and along[0] < down[0]) else (along[0] + 1, along[1])
@@ -109,9 +106,42 @@ def ordered_share(a: np.ndarray, b: np.ndarray, least: float = ORDERED) -> float
             matched += max(0, x - start - SHINGLE + 1)
             reach[d] = (x, matched)
             if x >= n and y >= m:
-                share = matched / (size - matched)
-                return share if share >= least else 0.0
-    return 0.0
+                return matched
+    return None
+
+
+def sparse_alignment(a: np.ndarray, b: np.ndarray, band: float) -> int:
+    """The most shingles of ``a`` and ``b`` matched in order, no further than ``band`` places apart.
+
+    The k-th occurrence of a shingle can only match the k-th in the other text,
+    so a text costs little more than sorting it, however different the order.
+    """
+    a, b = (mix(x + occurrences(x) * np.uint64(0x9E3779B97F4A7C15)) for x in (a, b))
+    _, here, there = np.intersect1d(a, b, return_indices=True)
+    near = np.abs(here - there) <= band
+    # The longest rising run of places: the least last place for each length.
+    ends: list[int] = []
+    for place in there[near][np.argsort(here[near])].tolist():
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
+def ordered_share(a: np.ndarray, b: np.ndarray, least: float = ORDERED) -> float:
+    """The share of shingles matched by a banded alignment of two word sequences; 0 if under ``least``.
+
+    No alignment that leaves the band can reach ``least``.  Texts that need more
+    than ``FEW_EDITS`` are aligned by their shingles instead of word by word.
+    """
+    if min(len(a), len(b)) < SHINGLE:
+        return float(np.array_equal(a, b))
+    runs_a, runs_b = shingles(a), shingles(b)
+    size = len(runs_a) + len(runs_b)
+    matched = alignment(a.tolist(), b.tolist(), min(FEW_EDITS, int((1 - least) * size) + 2 * SHINGLE))
+    if matched is None:
+        matched = sparse_alignment(runs_a, runs_b, size * (1 - least) / (1 + least))
+    share = matched / (size - matched)
+    return share if share >= least else 0.0
 
 
 def near_duplicate(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
@@ -146,8 +176,8 @@ def candidate_links(sharing: DataFrame) -> DataFrame:
     """
     standing = sharing.groupBy("doc_id").agg(F.sum("size").alias("standing"))
     by_key = sharing.join(standing, "doc_id").groupBy("key")
-    best = by_key.agg(F.max_by("doc_id", F.struct("standing", "doc_id")).alias("best"), F.min("doc_id").alias("least"))
-    links = sharing.join(best, "key").select(F.col("doc_id").alias("a"), F.explode(F.array("best", "least")).alias("b"))
+    best = by_key.agg(F.max_by("doc_id", F.struct("standing", "doc_id")).alias("best"), F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    links = join_per_key(sharing, cut_lineage(best), "key", "n").select(F.col("doc_id").alias("a"), F.explode(F.array("best", "least")).alias("b"))
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

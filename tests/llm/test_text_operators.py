@@ -120,6 +120,19 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_alignment_of_long_texts_is_quick_and_exact():
+    words = text_word_hashes(" ".join(f"w{k}" for k in range(100_000)))
+    assert near_duplicates.ordered_share(words, np.r_[words[50_000:], words[:50_000]]) == 0
+    fewer = np.delete(words, np.arange(0, 100_000, 50))
+    # Each of the 2,000 deletions costs five runs of one text and four of the other, but for the first.
+    assert near_duplicates.ordered_share(words, fewer) == pytest.approx(0.82, abs=0.02)
+    a = text_word_hashes(prose(900))
+    for edits in (10, 60):
+        b = np.delete(a, np.arange(0, 900, 900 // edits))
+        runs = near_duplicates.shingles(a), near_duplicates.shingles(b)
+        assert near_duplicates.alignment(a.tolist(), b.tolist(), 2000) == near_duplicates.sparse_alignment(*runs, 900)
+
+
 @pytest.mark.parametrize("size", [8, 9, 10])
 def test_short_texts_share_a_sketch_with_one_word_added(size):
     for k in range(200):

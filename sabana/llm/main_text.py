@@ -12,9 +12,9 @@ that the labeller doesn't depend on one template.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -23,50 +23,83 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sabana.llm.common import read, whole_text
-from sabana.llm.page_blocks import Block, blocks
+from sabana.llm.page_blocks import Block, Place, blocks
 from sabana.llm.recurrent import Adam, Labeller
 from sabana.llm.words import text_word_hashes
 
 #: Names of elements around an article.
-ARTICLE = ("article", "main", ".article", ".content", ".post", ".entry", ".story", ".main", ".body")
+ARTICLE = "article main .article .content .post .entry .story .main .body .text .prose".split()
 
-#: Names of elements around everything else.
-OTHER = (
-    "nav footer aside form button menu select textarea dialog .nav .navbar .navigation .menu .footer .sidebar .aside .ad .ads .advert .advertisement "
+#: Elements around everything else, and all names that tell of it.
+OTHER_TAGS = "nav footer aside form button menu select textarea dialog".split()
+OTHER = OTHER_TAGS + (
+    ".nav .navbar .navigation .menu .footer .sidebar .aside .ad .ads .advert .advertisement "
     ".sponsored .promo .banner .comment .comments .disqus .replies .reply .cookie .consent .notice .alert .popup .modal .newsletter .subscribe .share "
-    ".social .related .recommended .breadcrumb .breadcrumbs .pagination .widget .login .search .copyright .masthead"
+    ".social .related .recommended .breadcrumb .breadcrumbs .pagination .widget .login .search .copyright .masthead "
+    ".opinions .reader .readers .discussion .responses .feedback .reviews .most .popular .trending .latest .teaser .teasers .sponsor .privacy .gdpr .signup "
+    ".toolbar .rail .tags .legal .poll .survey .complementary .contentinfo"
 ).split()
 
 #: Names that tell of something else only outside an article.
-OUTSIDE = ("header", ".header")
+OUTSIDE = ["header", ".header"]
 
-PATH_SLOTS, WORD_BITS = 1024, 11
+#: Names of elements that hold anything.
+NEUTRAL = "div section .container .wrapper .page .site .row .col .column .grid .layout .inner .section .box .block .left .right .center .top .bottom".split()
+
+PATH_SLOTS, WORD_BITS = 8192, 11
 PATH_SIZE, WORD_SIZE = 16, 4
 SAMPLE_PAGES = 300
-EPOCHS = 8
+#: Pages laid out anew, in as many structures.
+LAID_OUT = 1800
+EPOCHS = 6
 BATCH_PAGES = 32
 
-#: Training pages are cut to this many blocks; pages to extract from are read whole.
+#: The labeller learns from a stretch of so many blocks, from anywhere in a page; pages to extract from are read whole.
 TRAINING_BLOCKS = 60
 
 
-def label(path: tuple[tuple[str, ...], ...]) -> float:
-    """1 for article, 0 for others, by the innermost telling name; 0.5 if there is none."""
-    inside = any(name in ARTICLE for names in path for name in names)
-    for names in reversed(path):
-        if any(name in OTHER or (not inside and name in OUTSIDE) for name in names):
-            return 0.0
-        if any(name in ARTICLE for name in names):
-            return 1.0
-    return 0.5
+class View(NamedTuple):
+    """What the names around a place tell: whether an article is among them, its label, and hashed names."""
+
+    article: bool
+    label: float
+    known: frozenset[int]
+    slots: np.ndarray
 
 
 @lru_cache(maxsize=50_000)
-def path_slots(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    """Hashed names; the three innermost elements also count by their depth from the block."""
-    names = [n for element in path for n in element if n not in ("html", "body")]
-    near = [f"{depth}{n}" for depth, element in enumerate(reversed(path[-3:])) for n in element]
-    return np.array([crc32(n.encode()) % PATH_SLOTS for n in names + near] or [0], np.int64)
+def slot(name: str) -> int:
+    return crc32(name.encode()) % PATH_SLOTS
+
+
+def view(place: Place) -> View:
+    """The view from a place, by way of those around it.
+
+    The label is 1 for article and 0 for others, by the innermost telling name;
+    0.5 if there is none.  The three innermost elements also count by their
+    depth from the block.
+    """
+    unseen: list[Place] = []
+    at: Place | None = place
+    while at and not at.view:
+        unseen.append(at)
+        at = at.around
+    for at in reversed(unseen):
+        around = at.around.view if at.around else View(False, 0.5, frozenset(), np.zeros(1, np.int64))
+        article = around.article or any(name in ARTICLE for name in at.names)
+        told = around.label
+        if any(name in OTHER or (not article and name in OUTSIDE) for name in at.names):
+            told = 0.0
+        elif any(name in ARTICLE for name in at.names):
+            told = 1.0
+        own = {slot(name) for name in at.names if name not in ("html", "body")}
+        known = around.known if own <= around.known else around.known | own
+        near, inner = [], at
+        for depth in range(3):
+            near += [slot(f"{depth}{name}") for name in inner.names]
+            inner = inner.around or Place()
+        at.view = View(article, told, known, np.array([*known, *near] or [0], np.int64))
+    return place.view
 
 
 class Page(NamedTuple):
@@ -80,7 +113,7 @@ class Page(NamedTuple):
 
     @classmethod
     def of(cls, found: list[Block]) -> Page:
-        paths = [path_slots(b.path) for b in found]
+        paths = [view(b.place).slots for b in found]
         words = (text_word_hashes("\n".join(b.text for b in found)) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
         # Length on a log scale, the share in links, and whether the text ends like a sentence.
         shapes = [(np.log1p(len(b.text)) / 8, min(1.0, b.linked / len(b.text)), b.text[-1] in ".!?…\"”»。") for b in found]
@@ -89,8 +122,8 @@ class Page(NamedTuple):
         )
 
 
-def _means(table: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(table[slots], np.r_[0, np.cumsum(counts)[:-1]], axis=0) / counts[:, None]
+def _sums(table: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(table[slots], np.r_[0, np.cumsum(counts)[:-1]], axis=0)
 
 
 class Model:
@@ -98,7 +131,7 @@ class Model:
 
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
-        self.names = rng.normal(0, 0.3, (PATH_SLOTS, PATH_SIZE)).astype(np.float32)
+        self.names = rng.normal(0, 0.01, (PATH_SLOTS, PATH_SIZE)).astype(np.float32)
         self.words = rng.normal(0, 0.1, (1 << WORD_BITS, WORD_SIZE)).astype(np.float32)
         self.labeller = Labeller(PATH_SIZE + WORD_SIZE + 3, seed=seed)
 
@@ -109,8 +142,8 @@ class Model:
         mask = np.zeros((longest, len(pages)), np.float32)
         for k, page in enumerate(pages):
             n = len(page.shapes)
-            x[:n, k, :PATH_SIZE] = _means(self.names, page.names, page.name_counts)
-            x[:n, k, PATH_SIZE:-3] = _means(self.words, page.words, page.word_counts)
+            x[:n, k, :PATH_SIZE] = _sums(self.names, page.names, page.name_counts) / np.sqrt(page.name_counts)[:, None]
+            x[:n, k, PATH_SIZE:-3] = _sums(self.words, page.words, page.word_counts) / page.word_counts[:, None]
             x[:n, k, -3:] = page.shapes
             mask[:n, k] = 1
         return x, mask
@@ -132,53 +165,82 @@ class Model:
 def laid_out(rng: np.random.Generator, prose: list[Block], links: list[Block]) -> list[tuple[Block, float]]:
     """Blocks of the sample in another common page structure, with their labels."""
 
-    def pick(names: tuple[str, ...] | list[str]) -> tuple[str, ...]:
-        name = names[rng.integers(len(names))]
-        return ("div", name) if name[0] == "." else (name,)
+    def one_of(options: Sequence) -> Any:
+        return options[rng.integers(len(options))]
+
+    def named(names: list[str]) -> tuple[str, ...]:
+        name = one_of(names)
+        # Half of the class names come with another word, as in "post-container".
+        return (one_of(("div", "section")), name, *((one_of(NEUTRAL[2:]),) if rng.random() < 0.5 else ())) if name[0] == "." else (name,)
+
+    def wrappers(most: int) -> list[tuple[str, ...]]:
+        return [named(NEUTRAL) for _ in range(rng.integers(0, most + 1))]
 
-    outer = (("html",), ("body",)) + (("div",),) * rng.integers(0, 3)
+    outer = Place().inside(("html",), ("body",), *wrappers(2))
     page: list[tuple[Block, float]] = []
 
-    def put(count: int, source: list[Block], path: tuple[tuple[str, ...], ...], value: float, linked: bool = False) -> None:
+    def put(count: int, source: list[Block], place: Place, value: float, linked: bool = False) -> None:
         for _ in range(count):
-            block = source[rng.integers(len(source))]
-            page.append((Block(block.text, path, len(block.text) if linked else block.linked), value))
-
-    def aside(count: int, path: tuple[tuple[str, ...], ...]) -> None:
-        inner = ((), (("p",),), (("ul",), ("li",)), (("div",), ("p",)), (("h3",),), (("p",), ("b",)))[rng.integers(6)]
-        source, linked = (links, True) if rng.random() < 0.4 else (prose, False)
-        put(count, source, (*path, pick(OTHER), *inner), 0.0, linked)
+            block = one_of(source)
+            page.append((Block(block.text, place, len(block.text) if linked else block.linked), value))
+
+    def aside(count: int, around: Place) -> None:
+        linked = rng.random() < 0.4
+        # Lists of links outside an article need no telling name.
+        telling = NEUTRAL if linked and around is outer and rng.random() < 0.3 else one_of((OTHER_TAGS, OTHER, OTHER))
+        box = around.inside(named(telling), *wrappers(1))
+        if rng.random() < 0.3:
+            put(1, links, box.inside((one_of(("h2", "h3", "h4")),)), 0.0)
+        put(count, links if linked else prose, box.inside(*one_of(((), (("p",),), (("ul",), ("li",)), (("div",), ("p",)), (("ol",), ("li",)), (("p",), ("b",))))), 0.0, linked)
 
     for _ in range(rng.integers(0, 3)):
-        put(rng.integers(1, 3), links, (*outer, pick(OUTSIDE), *((), (("h1",),), (("p",),), (("div",),))[rng.integers(4)]), 0.0)
-    for _ in range(rng.integers(1, 4)):
+        put(rng.integers(1, 3), links, outer.inside(named(OUTSIDE), *one_of(((), (("h1",),), (("p",),), (("div",),)))), 0.0)
+    for _ in range(rng.integers(0, 4)):
         aside(rng.integers(1, 7), outer)
     # One page in five has nothing around its article that tells of it.
-    main = (*outer, *((pick(ARTICLE),) if rng.random() < 0.8 else ()), *((("div",),) * rng.integers(0, 2)))
-    inner_header = (pick(OUTSIDE),) if rng.random() < 0.3 and main != outer else ()
-    put(1, links, (*main, *inner_header, (("h1",), ("h2",))[rng.integers(2)]), 1.0)
-    for _ in range(rng.integers(1, 4)):
-        put(rng.integers(1, 7), prose, (*main, (("p",), ("li",), ("blockquote",), ("h2",), ("td",))[min(4, rng.geometric(0.6) - 1)]), 1.0)
-        if rng.random() < 0.4:
-            aside(rng.integers(1, 3), main)
-    for _ in range(rng.integers(1, 4)):
+    main = outer.inside(*([named(ARTICLE)] if rng.random() < 0.8 else []), *wrappers(2))
+    put(1, links, main.inside(*([named(OUTSIDE)] if rng.random() < 0.3 and view(main).article else []), (one_of(("h1", "h2")),)), 1.0)
+    for _ in range(rng.integers(1, 5)):
+        if rng.random() < 0.6:
+            put(rng.integers(1, 7), prose, main.inside(("p",)), 1.0)
+        else:
+            inner = one_of(
+                ((("ul",), ("li",)), (("ol",), ("li",)), (("blockquote",),), (("blockquote",), ("p",)), (("h2",),), (("h3",),), (("table",), ("tr",), ("td",)),
+                 (("table",), ("tbody",), ("tr",), ("td",)), (("figure",), ("figcaption",)), (("pre",),), (("dl",), ("dd",)), (("dl",), ("dt",)), (("div",),), ())
+            )
+            put(rng.integers(1, 7), links if rng.random() < 0.6 else prose, main.inside(*inner), 1.0, linked=view(main).article and rng.random() < 0.15)
+        if rng.random() < 0.5:
+            aside(rng.integers(1, 4), main)
+    for _ in range(rng.integers(0, 4)):
         aside(rng.integers(1, 6), outer)
     return page
 
 
-def train(pages: list[list[Block]], seed: int = 3) -> Model:
+def stretch(rng: np.random.Generator, page: list[tuple[Block, float]]) -> list[tuple[Block, float]]:
+    """At most ``TRAINING_BLOCKS`` blocks from anywhere in a page, its ends as likely as its middle."""
+    half = TRAINING_BLOCKS // 2
+    start = min(max(0, int(rng.integers(-half, len(page) - half + 1))), max(0, len(page) - TRAINING_BLOCKS))
+    return page[start : start + TRAINING_BLOCKS]
+
+
+def train(pages: list[list[Block]], seed: int = 4) -> Model:
     """Fit the labeller on sample pages as they are and as laid out anew."""
     rng = np.random.default_rng(seed)
     model = Model(seed)
     every = [b for page in pages for b in page] or [Block("Text.", (), 0)]
     prose = [b for b in every if b.linked < len(b.text) / 2] or every
     links = [b for b in every if len(b.text) < 80] or every
-    labelled = [[(b, label(b.path)) for b in page] for page in pages if page]
-    labelled += [laid_out(rng, prose, links) for _ in range(max(2 * SAMPLE_PAGES, len(pages)))]
-    data = [(Page.of([b for b, _ in page[:TRAINING_BLOCKS]]), np.array([v for _, v in page[:TRAINING_BLOCKS]], np.float32)) for page in labelled]
+    labelled = [[(b, view(b.place).label) for b in page] for page in pages if page]
+    labelled += [laid_out(rng, prose, links) for _ in range(LAID_OUT)]
+    read = [stretch(rng, page) for page in labelled]
+    data = [(Page.of([b for b, _ in page]), np.array([v for _, v in page], np.float32)) for page in read]
+    lengths = np.array([len(page.shapes) for page, _ in data])
     adam = Adam([*model.labeller.weights(), model.names, model.words])
     for _ in range(EPOCHS):
-        for chosen in np.array_split(rng.permutation(len(data)), -(-len(data) // BATCH_PAGES)):
+        # Pages of much the same length go together, in a new order each time.
+        order = rng.permutation(len(data))
+        batches = np.array_split(order[np.argsort(lengths[order] // 8, kind="stable")], -(-len(data) // BATCH_PAGES))
+        for chosen in (batches[k] for k in rng.permutation(len(batches))):
             some = [data[k][0] for k in chosen]
             x, mask = model.batch(some)
             wanted = np.full(mask.shape, 0.5, np.float32)
@@ -189,16 +251,21 @@ def train(pages: list[list[Block]], seed: int = 3) -> Model:
             names, words = np.zeros_like(model.names), np.zeros_like(model.words)
             for at, page in enumerate(some):
                 own = dx[: len(page.shapes), at]
-                np.add.at(names, page.names, np.repeat(own[:, :PATH_SIZE] / page.name_counts[:, None], page.name_counts, axis=0))
+                np.add.at(names, page.names, np.repeat(own[:, :PATH_SIZE] / np.sqrt(page.name_counts)[:, None], page.name_counts, axis=0))
                 np.add.at(words, page.words, np.repeat(own[:, PATH_SIZE:-3] / page.word_counts[:, None], page.word_counts, axis=0))
             adam.step([*gradients, names, words])
     return model
 
 
 def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Model:
-    """Train on at most ``sample_pages`` pages, chosen by a hash of their content."""
-    sample = pages.select("html").where("html IS NOT NULL").select("html", F.xxhash64("html").alias("h")).orderBy("h").limit(sample_pages)
-    return train([blocks(row["html"]) for row in sample.collect()])
+    """Train on at most ``sample_pages`` different pages, chosen by a hash of their content.
+
+    Only hashes are sorted; the chosen pages are fetched afterwards.
+    """
+    hashed = pages.where("html IS NOT NULL").select("html", F.xxhash64("html").alias("h"))
+    chosen = [row["h"] for row in hashed.select("h").distinct().orderBy("h").limit(sample_pages).collect()]
+    sample = hashed.where(F.col("h").isin(chosen)).dropDuplicates(["h"])
+    return train([blocks(row["html"]) for row in sorted(sample.collect(), key=lambda row: row["h"])])
 
 
 def extract(html: Column, model: Model) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,70 +34,96 @@ ENDED_BY = {
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
-class Block(NamedTuple):
-    """A block's text, the names on its path from the outside in, and its characters in links.
+class Place:
+    """Where a block stands: the names of the innermost element, and the place around it.
 
-    Each element on the path gives its tag and the words of its class, id and role.
+    An element's names are its tag and the words of its class, id and role.
+    Elements with equal names in the same place share one ``Place``, so pages
+    nested to any depth cost no more than their elements.
     """
 
+    __slots__ = ("names", "around", "within", "view")
+
+    def __init__(self, names: tuple[str, ...] = (), around: Place | None = None):
+        self.names, self.around = names, around
+        self.within: dict[tuple[str, ...], Place] = {}
+        #: What a reader of the page has worked out about this place.
+        self.view: object = None
+
+    def inside(self, *elements: tuple[str, ...]) -> Place:
+        """The place within these elements, from the outside in."""
+        at = self
+        for names in elements:
+            at = at.within.get(names) or at.within.setdefault(names, Place(names, at))
+        return at
+
+
+class Block(NamedTuple):
+    """A block's text, its place on the page, and its characters in links."""
+
     text: str
-    path: tuple[tuple[str, ...], ...]
+    place: Place
     linked: int
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.page = Place()
+        self.open: list[tuple[str, Place]] = []
+        self.counts: Counter[str] = Counter()
+        #: Depths of the open elements that make blocks or end by themselves.
+        self.bounds: list[int] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.unseen = 0
+        self.linked = self.unseen = 0
+
+    def place(self) -> Place:
+        return self.open[-1][1] if self.open else self.page
 
     def finish(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, tuple(names for _, names in self.open), self.linked))
+            self.blocks.append(Block(text, self.place(), self.linked))
         self.parts, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
         for tag, _ in self.open[depth:]:
-            self.links -= tag == "a"
+            self.counts[tag] -= 1
             self.unseen -= tag in UNSEEN
         del self.open[depth:]
+        while self.bounds and self.bounds[-1] >= depth:
+            self.bounds.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.finish()
-            for depth in range(len(self.open) - 1, -1, -1):
-                at = self.open[depth][0]
-                if tag in ENDED_BY.get(at, ()):
-                    self._close(depth)
-                    break
-                if at in BLOCKS:
-                    break
+            if self.bounds and tag in ENDED_BY.get(self.open[self.bounds[-1]][0], ()):
+                self._close(self.bounds[-1])
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
             named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-            self.open.append((tag, (tag, *(f".{word.lower()}" for word in _NAME.findall(named)))))
-            self.links += tag == "a"
+            if tag in BLOCKS or tag in ENDED_BY:
+                self.bounds.append(len(self.open))
+            self.open.append((tag, self.place().inside((tag, *(f".{word.lower()}" for word in _NAME.findall(named))))))
+            self.counts[tag] += 1
             self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                if tag in BLOCKS or any(inner in BLOCKS for inner, _ in self.open[depth:]):
-                    self.finish()
-                self._close(depth)
-                break
+        if self.counts[tag]:
+            depth = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag)
+            if self.bounds and self.bounds[-1] >= depth:
+                self.finish()
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.parts.append(data)
-            self.linked += len(data) * (self.links > 0)
+            self.linked += len(data) * (self.counts["a"] > 0)
 
 
 def blocks(html: str | None) -> list[Block]:

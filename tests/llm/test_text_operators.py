@@ -126,7 +126,7 @@ def test_alignment_of_long_texts_is_quick_and_exact():
     fewer = np.delete(words, np.arange(0, 100_000, 50))
     # Each of the 2,000 deletions costs five runs of one text and four of the other, but for the first.
     assert near_duplicates.ordered_share(words, fewer) == pytest.approx(0.82, abs=0.02)
-    a = text_word_hashes(prose(900))
+    a = words[:900]
     for edits in (10, 60):
         b = np.delete(a, np.arange(0, 900, 900 // edits))
         runs = near_duplicates.shingles(a), near_duplicates.shingles(b)

@@ -20,6 +20,26 @@ def test_period_files_with_other_columns_and_broken_records(spark, tmp_path):
     assert broken == {("a.csv", "3;only"), ("a.csv", "4;20241;2;3;4")}
 
 
+def test_a_large_file_is_read_in_blocks_and_a_folder_of_parts_as_one_file(spark, tmp_path):
+    rows = [(str(i), "20241", f'say ""{i}""\n;{"long text " * (i % 7)}\n\nend' if i % 3 else f'5" pipe {i}') for i in range(60)]
+    text = "".join(f'{i};{p};"{x}"\n' if "\n" in x else f"{i};{p};{x}\n" for i, p, x in rows)
+    (tmp_path / "a.csv").write_text("id;periodo;x\n" + text)
+    (tmp_path / "b.csv").mkdir()
+    (tmp_path / "b.csv/part-0.txt").write_text("x;periodo;id\nu;20242;1\n")
+    (tmp_path / "b.csv/part-1.txt").write_text("v;20242;2\nw\n")
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50")
+    try:
+        report = [tuple(r) for r in load_period_files(spark, str(tmp_path)).collect()]
+        loaded = spark.table(f"{stored_database(spark, 'exam_files', str(tmp_path))}.raw_results").select("id", "periodo", "x").collect()
+        lines = spark.read.option("lineSep", "\n").text(str(tmp_path / "a.csv"))
+        assert lines.rdd.getNumPartitions() > 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert report == [("20241", 3, 60, 0, 180), ("20242", 3, 2, 1, 6)]
+    assert sorted(map(tuple, loaded)) == sorted([(i, p, x.replace('""', '"')) for i, p, x in rows] + [("1", "20242", "u"), ("2", "20242", "v")])
+
+
 RULES = [
     Rule("few", "between", "v", low=0, high=2), Rule("few", "not_null", "v"), Rule("gone", "not_null", "absent"),
     Rule("rows", "row_count_between", low=1, high=9), Rule("order", "pair_ge", "v", "w"), Rule("whole", "of_type", "w", type_name="int"), Rule("ids", "unique", "w"),

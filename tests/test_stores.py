@@ -74,13 +74,13 @@ def test_stream_follows_its_input(spark, folders):
     assert rows_of(stream_jobs.transactions_stream_fact(spark, folder)) == batch()
     late.coalesce(1).write.mode("append").parquet(f"{folder}/transactions.parquet")
     table = stream_jobs.run_stream(spark, folder)
-    # Three part files at first, and only the new one afterwards.
-    assert len(table.batches) == 4
+    # The part files that waited at first, and only the new one afterwards.
+    assert len(table.batches) == 2
     assert rows_of(stream_jobs.transactions_stream_fact(spark, folder)) == batch()
     rates = spark.createDataFrame([("USD", "1.0"), ("EUR", "7.5")], "currency string, rate_to_usd string")
     replace(spark, folder, "fx_rates", rates)
     assert rows_of(stream_jobs.transactions_stream_fact(spark, folder)) == batch()
-    assert len(stream_jobs.run_stream(spark, folder).batches) == 4
+    assert len(stream_jobs.run_stream(spark, folder).batches) == 2
     replace_folder = f"{folder}/transactions.parquet"
     os.rename(replace_folder, f"{folder}/old")
     early.limit(40).write.parquet(replace_folder)

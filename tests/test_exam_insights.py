@@ -104,3 +104,15 @@ def test_ridge_without_a_fold_equals_a_fit_on_the_other_rows(spark):
         chosen = known & (fold != f)
         a = np.c_[np.ones(chosen.sum()), x[chosen]]
         assert np.allclose(models[Q.CONTINUOUS, f], np.linalg.solve(a.T @ a + np.diag([0.0, 1, 1]), a.T @ y[chosen]))
+
+
+def test_tables_that_fail_their_check_do_not_become_current(spark, tmp_path):
+    def refuse(written):
+        assert written["numbers"].inputFiles() and written["numbers"].count() == 3
+        raise ValueError("refused")
+
+    store = VersionedTables(spark, str(tmp_path / "store"))
+    store.publish({"numbers": spark.range(2)}, "first")
+    with pytest.raises(ValueError, match="refused"):
+        store.publish({"numbers": spark.range(3)}, "second", check=refuse)
+    assert store.labels() == ["first"] and store.read()["numbers"].count() == 2

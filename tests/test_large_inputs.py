@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from sabana.functions.categorical import stratum, to_binary
+from sabana.functions.categorical import spelled_level_or_null, stratum, to_binary
 from sabana.functions.numbers import to_int_half_even
 from sabana.functions.text import place_key
+from sabana.operators.impute import stratified_sample
+from sabana.plans import exams
 from sabana.sources import files
 from sabana.streaming import jobs
 
@@ -37,3 +40,40 @@ def test_quick_ways_give_the_same_values(spark):
     assert [r[1] for r in got][13:16] == [6, None, 0] and [r[2] for r in got][16:] == [1, 0]
     names = spark.createDataFrame([("villa  real, D.C. ",), ("Ñandú\t x",), (None,)], "t string")
     assert [r[0] for r in names.select(place_key(F.col("t"))).collect()] == ["VILLA REAL DC", "NANDU X", None]
+
+
+def test_numbers_written_as_words_are_levels(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(["SEIS O MAS", "6 O MAS", "DOS", "2", "DIEZ", "DOSCIENTOS", None])], "i int, t string")
+    got = df.orderBy("i").select(spelled_level_or_null(F.col("t"), ["2", "6 O MAS"], {"DOS": "2", "SEIS": "6"})).collect()
+    assert [r[0] for r in got] == ["6 O MAS", "6 O MAS", "2", "2", None, None, None]
+
+
+def test_sample_is_chosen_in_one_pass(spark):
+    rows = spark.range(4000).select("id", (F.col("id") % 4 == 0).cast("int").alias("label"))
+    sample = stratified_sample(rows, "label", 400, seed=3)
+    assert sample._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 4000") == 1
+    assert {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()} == {0: 300, 1: 100}
+
+
+@pytest.fixture()
+def exams_folder(spark, tmp_path):
+    """Exam rows made up for the test, with gaps in every filled column."""
+    raw = {c: F.lit("x") for c in exams.TYPED_COLUMNS}
+    raw |= {c: (F.col("id") % 90 + 1 + i).cast("string") for i, c in enumerate(exams.SCORES + exams.PERCENTILES)}
+    raw |= {c: F.lit("2") for c in exams.INTEGER_TEXT if c not in raw or c.startswith(("desemp", "estu"))}
+    raw |= {c: F.element_at(F.array(*[F.lit(x) for x in levels]), (F.col("id") % len(levels) + 1).cast("int")) for c, levels in exams.LEVELS.items()}
+    raw |= {c: F.when(F.col("id") % 3 == 0, "Si").otherwise("No") for c in exams.BINARY}
+    raw |= {"periodo": F.lit("20241"), "fami_estratovivienda": F.lit("Estrato 2"), "estu_inse_individual": (F.col("id") % 50).cast("string")}
+    gaps = [*exams.BINARY, *exams.ORDINAL_TARGETS, "estu_inse_individual", "estu_grado", *exams.NOMINAL_FILL]
+    raw |= {c: F.when((F.col("id") + i) % 11 != 0, raw[c]) for i, c in enumerate(gaps)}
+    spark.range(300).select(*[c.alias(n) for n, c in raw.items()]).write.parquet(f"{tmp_path}/exam_results.parquet")
+    return str(tmp_path)
+
+
+def test_exams_are_prepared_in_one_pass_over_the_typed_rows(spark, exams_folder):
+    typed = exams.type_exam_results(spark.read.parquet(f"{exams_folder}/exam_results.parquet"))
+    typed.write.parquet(f"{exams_folder}/typed")
+    stored = spark.read.parquet(f"{exams_folder}/typed")
+    prepared = exams.prepare_exam_results(None, typed=stored)
+    assert prepared.inputFiles() and set(prepared.inputFiles()) == set(stored.inputFiles())
+    assert prepared.count() == 300 and prepared.na.drop().count() == 300

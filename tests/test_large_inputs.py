@@ -10,6 +10,7 @@ from sabana.functions.numbers import to_int_half_even
 from sabana.functions.text import place_key
 from sabana.operators.impute import stratified_sample
 from sabana.plans import exams
+from sabana.plans import imputation_quality as quality
 from sabana.sources import files
 from sabana.streaming import jobs
 
@@ -77,3 +78,10 @@ def test_exams_are_prepared_in_one_pass_over_the_typed_rows(spark, exams_folder)
     prepared = exams.prepare_exam_results(None, typed=stored)
     assert prepared.inputFiles() and set(prepared.inputFiles()) == set(stored.inputFiles())
     assert prepared.count() == 300 and prepared.na.drop().count() == 300
+
+
+def test_held_out_rows_are_kept_in_files_and_not_in_memory(spark, exams_folder, monkeypatch):
+    monkeypatch.setattr(quality, "job_folder", lambda spark, job: f"{exams_folder}/{job}")
+    typed = exams.type_exam_results(spark.read.parquet(f"{exams_folder}/exam_results.parquet")).checkpoint()
+    assert quality.imputation_quality(typed).count() == 15
+    assert spark.read.parquet(f"{exams_folder}/imputation_quality/rows").count() == 300

@@ -9,7 +9,7 @@ from sabana.functions.categorical import spelled_level_or_null, stratum, to_bina
 from sabana.functions.numbers import to_int_half_even
 from sabana.functions.text import place_key
 from sabana.operators.impute import stratified_sample
-from sabana.plans import exams
+from sabana.plans import exam_jobs, exams
 from sabana.plans import imputation_quality as quality
 from sabana.sources import files
 from sabana.streaming import jobs
@@ -85,3 +85,28 @@ def test_held_out_rows_are_kept_in_files_and_not_in_memory(spark, exams_folder,
     typed = exams.type_exam_results(spark.read.parquet(f"{exams_folder}/exam_results.parquet")).checkpoint()
     assert quality.imputation_quality(typed).count() == 15
     assert spark.read.parquet(f"{exams_folder}/imputation_quality/rows").count() == 300
+
+
+@pytest.fixture()
+def warehouse(spark, exams_folder):
+    """The shared frames of those exams, with one department and one municipality made up for the test."""
+    page = spark.createDataFrame([("https://places.example", "<p>none</p>")], "url string, html string")
+    page.write.parquet(f"{exams_folder}/web_pages.parquet")
+    frames = exam_jobs.ExamWarehouse.of(spark, exams_folder)
+    frames.hdi = spark.createDataFrame([("X", 0.8, 1000)], "entidad string, idh double, poblacion long")
+    frames.poverty = spark.createDataFrame([("X", 20.0)], "departamento string, pobreza_2024 double")
+    frames.population = spark.createDataFrame([("X", "X", 500)], "departamento string, municipio string, poblacion long")
+    return frames
+
+
+def test_only_the_columns_that_a_job_reads_are_filled(spark, exams_folder):
+    typed = exams.type_exam_results(spark.read.parquet(f"{exams_folder}/exam_results.parquet"))
+    typed.write.parquet(f"{exams_folder}/typed")
+    prepared = exams.prepare_exam_results(None, typed=spark.read.parquet(f"{exams_folder}/typed"))
+    plan = prepared.select("punt_global", "cole_bilingue")._jdf.queryExecution().optimizedPlan().toString().rsplit("Relation", 1)[0]
+    assert "cole_bilingue" in plan and "fami_numlibros" not in plan and "fami_educacionmadre" not in plan
+
+
+def test_exported_exams_are_not_stored_once_more(spark, exams_folder, warehouse):
+    assert tuple(exam_jobs.exam_curated_export(spark, exams_folder).first()) == (300, 300, 39)
+    assert "curated" not in vars(warehouse)

@@ -110,3 +110,8 @@ def test_only_the_columns_that_a_job_reads_are_filled(spark, exams_folder):
 def test_exported_exams_are_not_stored_once_more(spark, exams_folder, warehouse):
     assert tuple(exam_jobs.exam_curated_export(spark, exams_folder).first()) == (300, 300, 39)
     assert "curated" not in vars(warehouse)
+
+
+def test_periods_are_loaded_from_the_columns_of_the_star(spark, exams_folder, warehouse):
+    assert [tuple(r) for r in exam_jobs.append_exam_periods(spark, exams_folder).collect()] == [(1, "X", 500, 20241, 300)]
+    assert "curated" not in vars(warehouse) and set(warehouse.star_rows.columns) == set(exams.STAR_COLUMNS)

@@ -115,3 +115,9 @@ def test_exported_exams_are_not_stored_once_more(spark, exams_folder, warehouse)
 def test_periods_are_loaded_from_the_columns_of_the_star(spark, exams_folder, warehouse):
     assert [tuple(r) for r in exam_jobs.append_exam_periods(spark, exams_folder).collect()] == [(1, "X", 500, 20241, 300)]
     assert "curated" not in vars(warehouse) and set(warehouse.star_rows.columns) == set(exams.STAR_COLUMNS)
+
+
+def test_score_gaps_store_only_their_columns(spark, exams_folder, warehouse):
+    gaps = exam_jobs.score_gaps(spark, exams_folder)
+    assert gaps.where("factor = 'periodo' and score = 'punt_global'").first().n == 300
+    assert "prepared" not in vars(warehouse) and len(warehouse.gap_rows.columns) == 11

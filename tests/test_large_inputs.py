@@ -121,3 +121,8 @@ def test_score_gaps_store_only_their_columns(spark, exams_folder, warehouse):
     gaps = exam_jobs.score_gaps(spark, exams_folder)
     assert gaps.where("factor = 'periodo' and score = 'punt_global'").first().n == 300
     assert "prepared" not in vars(warehouse) and len(warehouse.gap_rows.columns) == 11
+
+
+def test_checked_facts_are_not_written_again(spark, exams_folder, warehouse):
+    facts = exam_jobs.load_exam_star(spark, exams_folder)
+    assert facts.count() == 300 and set(facts.inputFiles()) == set(warehouse.star["fact_exam"].inputFiles())

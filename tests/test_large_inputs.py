@@ -126,3 +126,22 @@ def test_score_gaps_store_only_their_columns(spark, exams_folder, warehouse):
 def test_checked_facts_are_not_written_again(spark, exams_folder, warehouse):
     facts = exam_jobs.load_exam_star(spark, exams_folder)
     assert facts.count() == 300 and set(facts.inputFiles()) == set(warehouse.star["fact_exam"].inputFiles())
+
+
+def test_only_the_columns_of_the_star_are_typed_and_stored_for_it(spark, exams_folder, warehouse):
+    assert exam_jobs.load_exam_star(spark, exams_folder).count() == 300
+    stored = spark.read.parquet(warehouse.paths["star_inputs"]).columns
+    assert "typed" not in vars(warehouse) and "fami_numlibros" in stored and not {"estu_genero", "cole_jornada"} & set(stored)
+
+
+def test_gaps_in_columns_outside_the_star_drop_the_same_rows(spark, exams_folder, warehouse):
+    typed = exams.type_exam_results(spark.read.parquet(f"{exams_folder}/exam_results.parquet"))
+    gaps = {c: F.when(F.col("punt_global") % n != 0, F.col(c)) for c, n in {"estu_genero": 7, "desemp_ingles": 5}.items()}
+    typed = typed.withColumns(gaps).checkpoint()
+    rows = []
+    for frame in (typed, exams.star_inputs(typed)):
+        prepared = exams.prepare_exam_results(None, typed=frame)
+        curated = exams.curate_exam_results(prepared, warehouse.hdi, warehouse.poverty, warehouse.population)
+        star = curated.select(*exams.STAR_COLUMNS).withColumn("estu_inse_individual", F.round("estu_inse_individual", 6))
+        rows.append(sorted(map(str, star.collect())))
+    assert rows[0] == rows[1] and 0 < len(rows[0]) < 300
